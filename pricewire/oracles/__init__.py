@@ -1,0 +1,15 @@
+"""DuckDB SQL stating what some queries return, one .sql file per query.
+
+The SQL reads views named like the stored tables.  Tests compare each query's
+Spark result with it.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+HERE = Path(__file__).parent
+
+
+def oracle_queries() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
