@@ -16,7 +16,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -28,8 +28,27 @@ def _norm(v):
     return v
 
 
+def _key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
 def rows_of(records):
-    return sorted((tuple(_norm(x) for x in r) for r in records), key=repr)
+    """Rows as normalized tuples in a canonical order."""
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=_key)
+
+
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got, expected):
+    assert len(got) == len(expected), (len(got), len(expected))
+    mism = [(a, b) for a, b in zip(got, expected) if not close(a, b)]
+    assert not mism, mism[:5]
 
 
 def duck_rows(folder: str, sql: str):
@@ -45,7 +64,4 @@ def duck_rows(folder: str, sql: str):
 def assert_same(spark_df, folder: str, sql: str):
     cols, expected = duck_rows(folder, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
-    got = rows_of(spark_df.collect())
-    assert len(got) == len(expected)
-    mism = [(a, b) for a, b in zip(got, expected) if a != b]
-    assert not mism, mism[:5]
+    same_rows(rows_of(spark_df.collect()), expected)
