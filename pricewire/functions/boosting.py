@@ -14,21 +14,21 @@ import numpy as np
 def _best_split(x: np.ndarray, r: np.ndarray, min_leaf: int):
     n, p = x.shape
     best = (0.0, -1, 0.0)
-    total, sq_total = r.sum(), n
+    total = r.sum()
     for j in range(p):
         order = np.argsort(x[:, j], kind="mergesort")
         xs, rs = x[order, j], r[order]
         csum = np.cumsum(rs)[:-1]
         left_n = np.arange(1, n)
         right_n = n - left_n
-        gain = csum**2 / left_n + (total - csum) ** 2 / right_n - total**2 / sq_total
+        gain = csum**2 / left_n + (total - csum) ** 2 / right_n - total**2 / n
         valid = (xs[1:] > xs[:-1]) & (left_n >= min_leaf) & (right_n >= min_leaf)
         if not valid.any():
             continue
         gain = np.where(valid, gain, -np.inf)
         i = int(np.argmax(gain))
         if gain[i] > best[0] + 1e-12:
-            best = (float(gain[i]), j, float((xs[i] + xs[i + 1]) / 2))
+            best = (float(gain[i]), j, float(xs[i]))
     return best
 
 

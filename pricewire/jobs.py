@@ -263,7 +263,8 @@ def late_news_arrivals(spark, folder, delay_days=2):
 
 
 def article_asof_close(spark, folder, lo=None, hi=None, language="en", symbols=None):
-    return timeseries.article_asof_close(keyword_matches(spark, folder, lo, hi, language), _panel(spark, folder), symbols)
+    matches = keyword_matches(spark, folder, lo, hi, language).persist()
+    return timeseries.article_asof_close(matches, _panel(spark, folder), symbols)
 
 
 def sentiment_close_correlation(spark, folder, k=100, lo=None, hi=None, language="en"):
@@ -358,7 +359,7 @@ def daily_forecast_run(spark, folder, **kw):
 
 
 def multi_symbol_model_data(spark, folder):
-    matrix = keyword_day_matrix(spark, folder)
+    matrix = keyword_day_matrix(spark, folder).persist()
     return model_data.multi_symbol_model_data(_panel(spark, folder), matrix)
 
 

@@ -117,8 +117,10 @@ def match_keywords(articles: DataFrame, kws: list[tuple[str, list[str]]]) -> Dat
     """(article_id, keyword, day, hits) for every keyword found as whole words
     in the title or the description.  ``articles``: article_id, day, title,
     description."""
+    from pricewire.operators.sizing import spread
+
     kmap = _matcher(kws)
-    texts = articles.select(
+    texts = spread(articles).select(
         "article_id",
         "day",
         word_tokens(nfc(F.coalesce(F.col("title"), F.lit("")))).alias("tt"),

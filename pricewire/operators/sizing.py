@@ -12,12 +12,17 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast when ``df`` is proven to hold at most ``max_rows`` rows.
 
-    The count runs as its own small job on the (usually already filtered and
-    aggregated) side; above the bound the side is returned unchanged and the
-    planner picks a shuffle join, with adaptive execution splitting skewed keys.
+    The side is persisted while it is counted, so the join reuses the rows the
+    count computed; above the bound it is released and returned unchanged, and
+    the planner picks a shuffle join with adaptive execution splitting skewed
+    keys.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    kept = df.persist()
+    n = kept.count()
+    if n <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
 
 
 def pairs(left: DataFrame, right: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -34,3 +39,15 @@ def pairs(left: DataFrame, right: DataFrame, buckets: int | None = None) -> Data
     r = right.withColumn("_bucket", F.pmod(F.xxhash64(*right.columns), F.lit(buckets)).cast("int"))
     lft = left.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return lft.join(r, "_bucket").drop("_bucket")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    A scan of a few large files can yield fewer partitions than the cluster
+    has cores; then one round-robin repartition lets text scoring and matching
+    use every core.  A scan of many files already has enough partitions and is
+    returned as it is, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

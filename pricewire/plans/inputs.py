@@ -33,16 +33,19 @@ def default_params(pages: DataFrame, instruments: DataFrame, days: int = 30) ->
     """Pick the run's instruments and time from the stored pages.
 
     stock: the stock with the most status-200 pages (ties by symbol); gold: the
-    commodity with the most such pages; as_of: UTC midnight after the stock's
-    latest fetch day, so the look-back ends with its newest page.
+    commodity with the most such pages.  A kind without good pages falls back
+    to the symbol with the most good pages of any kind.  as_of: UTC midnight
+    after the stock's latest fetch day, so the look-back ends with its newest
+    page.
     """
-    ok = pages.where(F.col("http_status") == 200).join(instruments.select("symbol", "kind"), "symbol")
+    ok = pages.where(F.col("http_status") == 200).join(instruments.select("symbol", "kind"), "symbol", "left")
     per = ok.groupBy("kind", "symbol").agg(F.count(F.lit(1)).alias("n"), F.max(utc_date(F.col("fetched_at"))).alias("last_day"))
-    w = Window.partitionBy("kind").orderBy(F.col("n").desc(), F.col("symbol"))
-    best = per.withColumn("r", F.row_number().over(w)).where(F.col("r") == 1)
-    picks = {r["kind"]: (r["symbol"], r["last_day"]) for r in best.collect()}
-    if "stock" not in picks or "commodity" not in picks:
-        raise ValueError("pages hold no stock or no commodity with a good fetch")
-    stock, last_day = picks["stock"]
+    ranked = per.withColumn("r", F.row_number().over(Window.partitionBy("kind").orderBy(F.col("n").desc(), F.col("symbol"))))
+    picks = {r["kind"]: (r["symbol"], r["last_day"], r["n"]) for r in ranked.where(F.col("r") == 1).collect()}
+    if not picks:
+        raise ValueError("no stored page was fetched successfully")
+    overall = sorted(picks.values(), key=lambda v: (-v[2], v[0]))[0]
+    stock, last_day, _ = picks.get("stock", overall)
+    gold = picks.get("commodity", overall)[0]
     as_of = _dt.datetime(last_day.year, last_day.month, last_day.day, tzinfo=_dt.timezone.utc) + _dt.timedelta(days=1)
-    return RunParams(stock=stock, gold=picks["commodity"][0], as_of=as_of, days=days)
+    return RunParams(stock=stock, gold=gold, as_of=as_of, days=days)
