@@ -107,23 +107,24 @@ _STATE = T.StructType(
         T.StructField("seen", T.BooleanType()),
         T.StructField("before", T.DoubleType()),
         T.StructField("after", T.DoubleType()),
+        T.StructField("has_lower", T.BooleanType()),
     ]
 )
 
 
 def _score(sc: Scorer, text: Column) -> Column:
-    has_lower = text.rlike(r"\p{Ll}")
     init = F.struct(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in _STATE.fields[:6]],
         F.lit(False).alias("seen"),
         F.lit(0.0).alias("before"),
         F.lit(0.0).alias("after"),
+        text.rlike(r"\p{Ll}").alias("has_lower"),
     )
 
     def step(acc: Column, tok: Column) -> Column:
         low = F.lower(tok)
         v = F.try_element_at(sc.valence, low)
-        caps = (tok == F.upper(tok)) & (tok != low) & has_lower
+        caps = (tok == F.upper(tok)) & (tok != low) & acc["has_lower"]
         v1 = v + F.when(caps, F.signum(v) * CAPS_INCREMENT).otherwise(0.0)
         boost = F.lit(0.0)
         negate = F.lit(1.0)
@@ -144,6 +145,7 @@ def _score(sc: Scorer, text: Column) -> Column:
             (acc["seen"] | is_contrast).alias("seen"),
             F.when(acc["seen"], acc["before"]).otherwise(acc["before"] + add).alias("before"),
             F.when(acc["seen"], acc["after"] + add).otherwise(acc["after"]).alias("after"),
+            acc["has_lower"].alias("has_lower"),
         )
 
     def finish(acc: Column) -> Column:

@@ -96,21 +96,37 @@ def _matcher(kws: list[tuple[str, list[str]]]):
     return F.create_map(*flat)
 
 
-def _occurrences(tokens: Column, kmap: Column) -> Column:
-    """Keyword names, once per occurrence, found in a token array."""
-    idx = F.sequence(F.lit(1), F.greatest(F.size(tokens), F.lit(1)))
-    starts = F.filter(idx, lambda i: F.map_contains_key(kmap, F.element_at(tokens, i)))
-    per_start = F.transform(
-        starts,
-        lambda i: F.transform(
-            F.filter(
-                F.element_at(kmap, F.element_at(tokens, i)),
-                lambda k: F.slice(tokens, i, F.size(k["toks"])) == k["toks"],
-            ),
-            lambda k: k["keyword"],
-        ),
-    )
-    return F.when(F.size(tokens) > 0, F.flatten(per_start)).otherwise(F.array().cast("array<string>"))
+def _occurrences(tokens: Column, kmap: Column, width: int) -> Column:
+    """Keyword names, once per occurrence, found in a token array.
+
+    The array is zipped once with its shifted copies into windows of
+    ``width`` consecutive tokens; each window is looked up by its first token
+    and compared with the keywords starting there.  The lambdas read only
+    their own window, so every token is visited once.
+    """
+    n = F.size(tokens)
+    windows = F.arrays_zip(*[F.slice(tokens, j + 1, F.greatest(n, F.lit(1))).alias(f"t{j}") for j in range(width)])
+
+    def found(z):
+        words = F.array(*[z[f"t{j}"] for j in range(width)])
+        cands = F.coalesce(F.try_element_at(kmap, z["t0"]), F.array().cast("array<struct<keyword:string,toks:array<string>>>"))
+        return F.transform(F.filter(cands, lambda k: F.slice(words, 1, F.size(k["toks"])) == k["toks"]), lambda k: k["keyword"])
+
+    return F.flatten(F.transform(windows, found))
+
+
+def _count_runs(sorted_names: Column) -> Column:
+    """(keyword, n) per run of equal names in a sorted array."""
+    empty = F.array().cast("array<struct<keyword:string,n:bigint>>")
+
+    def step(acc, h):
+        last = F.element_at(acc, -1)
+        same = (F.size(acc) > 0) & (last["keyword"] == h)
+        bumped = F.concat(F.slice(acc, 1, F.greatest(F.size(acc) - 1, F.lit(0))), F.array(F.struct(h.alias("keyword"), (last["n"] + 1).alias("n"))))
+        appended = F.concat(acc, F.array(F.struct(h.alias("keyword"), F.lit(1).cast("bigint").alias("n"))))
+        return F.when(same, bumped).otherwise(appended)
+
+    return F.aggregate(sorted_names, empty, step)
 
 
 def match_keywords(articles: DataFrame, kws: list[tuple[str, list[str]]]) -> DataFrame:
@@ -120,6 +136,7 @@ def match_keywords(articles: DataFrame, kws: list[tuple[str, list[str]]]) -> Dat
     from pricewire.operators.sizing import spread
 
     kmap = _matcher(kws)
+    width = max([len(t) for _, t in kws] + [1])
     texts = spread(articles).select(
         "article_id",
         "day",
@@ -127,19 +144,10 @@ def match_keywords(articles: DataFrame, kws: list[tuple[str, list[str]]]) -> Dat
         word_tokens(nfc(F.coalesce(F.col("description"), F.lit("")))).alias("dt"),
     )
     found = texts.select(
-        "article_id", "day", F.concat(_occurrences(F.col("tt"), kmap), _occurrences(F.col("dt"), kmap)).alias("hits")
+        "article_id", "day", F.concat(_occurrences(F.col("tt"), kmap, width), _occurrences(F.col("dt"), kmap, width)).alias("hits")
     ).where(F.size("hits") > 0)
-    per_kw = found.select(
-        "article_id",
-        "day",
-        F.explode(
-            F.transform(
-                F.array_distinct("hits"),
-                lambda k: F.struct(k.alias("keyword"), F.size(F.filter("hits", lambda h: h == k)).alias("n")),
-            )
-        ).alias("m"),
-    )
-    return per_kw.select("article_id", F.col("m.keyword").alias("keyword"), "day", F.col("m.n").cast("bigint").alias("hits"))
+    per_kw = found.select("article_id", "day", F.explode(_count_runs(F.array_sort("hits"))).alias("m"))
+    return per_kw.select("article_id", F.col("m.keyword").alias("keyword"), "day", F.col("m.n").alias("hits"))
 
 
 def keyword_matches(articles: DataFrame, watch: DataFrame, lo, hi, language: str = "en") -> DataFrame:

@@ -158,7 +158,7 @@ def source_day_sentiment(articles: DataFrame, scorer: Scorer) -> DataFrame:
     )
 
 
-def approx_keyword_day_articles(matches: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_keyword_day_articles(matches: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per (day, keyword): HyperLogLog++ estimate of distinct matched articles."""
     return matches.groupBy("day", "keyword").agg(
         F.approx_count_distinct("article_id", rsd).cast("double").alias("approx_articles")
