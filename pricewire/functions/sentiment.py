@@ -165,9 +165,8 @@ def score_texts(df: DataFrame, scorer: Scorer, fields: dict[str, str]) -> DataFr
     Text is NFC-normalized first, in one Arrow-batched step for all fields.
     """
     from pricewire.functions.text import nfc
-    from pricewire.operators.sizing import spread
 
-    out = spread(df)
+    out = df
     for src in fields:
         out = out.withColumn(f"_nfc_{src}", nfc(F.col(src)))
     for src, dst in fields.items():

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pricewire.functions.columns import published_day
 from pricewire.functions.sentiment import build_scorer
 from pricewire.operators import bars, corpus, news, quotes, responses, timeseries
+from pricewire.operators.sizing import spread
 from pricewire.plans import forecast, model_data
 from pricewire.plans.inputs import RunParams, default_params
 from pricewire.session import work_path
@@ -30,6 +31,12 @@ def _t(spark, folder, name):
     return load(spark, folder, name)
 
 
+def _articles(spark, folder):
+    """The article scan, spread over all cores for jobs that score every
+    article before any shuffle."""
+    return spread(load(spark, folder, "news_articles"))
+
+
 def _scorer(spark, folder):
     return build_scorer(_t(spark, folder, "lexicon"), _t(spark, folder, "word_rules"))
 
@@ -213,7 +220,7 @@ def news_corpus_selection(spark, folder, k=100, lo=None, hi=None, language="en")
 
 
 def text_sentiment(spark, folder):
-    return news.text_sentiment(_t(spark, folder, "news_articles"), _scorer(spark, folder))
+    return news.text_sentiment(_articles(spark, folder), _scorer(spark, folder))
 
 
 def corpus_daily_summary(spark, folder, k=100, lo=None, hi=None, language="en"):
@@ -236,7 +243,7 @@ def lexicon_token_usage(spark, folder):
 
 
 def source_day_sentiment(spark, folder):
-    return news.source_day_sentiment(_t(spark, folder, "news_articles"), _scorer(spark, folder))
+    return news.source_day_sentiment(_articles(spark, folder), _scorer(spark, folder))
 
 
 def rolling_keyword_sentiment(spark, folder, k=100, lo=None, hi=None, language="en"):

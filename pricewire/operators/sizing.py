@@ -41,13 +41,14 @@ def pairs(left: DataFrame, right: DataFrame, buckets: int | None = None) -> Data
     return lft.join(r, "_bucket").drop("_bucket")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work.
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread a table scan over all cores before CPU-heavy per-row work.
 
     A scan of a few large files can yield fewer partitions than the cluster
     has cores; then one round-robin repartition lets text scoring and matching
     use every core.  A scan of many files already has enough partitions and is
-    returned as it is, with no shuffle.
+    returned as it is, with no shuffle.  Pass a plain scan (no shuffle in its
+    plan), so that reading its partition count only plans it.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    target = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(target) if scan.rdd.getNumPartitions() < target else scan
