@@ -169,15 +169,44 @@ def news_corpus_selection(matches: DataFrame, k: int | None = 100) -> DataFrame:
 
     With a cap, ``row_number`` under a ``<= k`` filter plans as a window group
     limit that also runs before the shuffle, so at most k rows per keyword
-    leave each task however many articles a keyword holds.
+    leave each task however many articles a keyword holds.  Without a cap
+    every match is ranked by ``global_rank``, which splits a large keyword
+    over many tasks.
     """
-    w = Window.partitionBy("keyword").orderBy(F.col("hits").desc(), F.col("article_id"))
-    ranked = matches.withColumn("rank", F.row_number().over(w))
-    if k is not None:
-        ranked = ranked.where(F.col("rank") <= k)
+    if k is None:
+        ranked = global_rank(matches, "keyword", [F.col("hits").desc(), F.col("article_id")])
+    else:
+        w = Window.partitionBy("keyword").orderBy(F.col("hits").desc(), F.col("article_id"))
+        ranked = matches.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("keyword", "article_id", "day", "hits", F.col("rank").cast("int"))
 
 
+def global_rank(df: DataFrame, key: str, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Add ``rank`` (1, 2, ... within each ``key`` by ``order``) without
+    putting a whole key into one task.
+
+    Rows are range-partitioned on (key, order) and sorted within partitions,
+    so each partition holds a contiguous, ordered slice and a large key spans
+    many partitions.  Each row's position in its partition comes from
+    ``monotonically_increasing_id`` (partition index in the high bits); a small
+    table of per-(partition, key) counts gives every slice its offset.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(key)] + order
+    ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    pos = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    ).persist()
+    slices = pos.groupBy("_pid", key).agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select("_pid", key, "_first", "_off")
+    from pricewire.operators.sizing import broadcast_if_small
+
+    out = pos.join(broadcast_if_small(offsets), ["_pid", key])
+    return out.withColumn("rank", F.col("_off") + F.col("_idx") - F.col("_first") + 1).drop("_pid", "_idx", "_first", "_off")
+
+
 def multi_keyword_articles(matches: DataFrame) -> DataFrame:
     """Per day: matched articles, those under 2+ keywords, (article, keyword) rows."""
     per_article = matches.groupBy("day", "article_id").agg(F.count_distinct("keyword").alias("nk"), F.count(F.lit(1)).alias("rows"))

@@ -94,3 +94,16 @@ def test_selection_caps_per_keyword(spark):
     assert [r["rank"] for r in sorted(sel, key=lambda r: r["rank"])] == [1, 2, 3, 4, 5]
     assert all(r["hits"] == 3 for r in sel)
     assert sorted(r["article_id"] for r in sel) == [2, 5, 8, 11, 14]
+
+
+def test_uncapped_rank_equals_window_rank(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    m = jobs.keyword_matches(spark, sf001)
+    extra = spark.createDataFrame([(10_000 + i, "war", dt.date(2024, 3, 1), 1 + i % 4) for i in range(500)], m.schema)
+    m = m.unionByName(extra)
+    got = {(r["keyword"], r["article_id"]): r["rank"] for r in corpus.news_corpus_selection(m, None).collect()}
+    w = Window.partitionBy("keyword").orderBy(F.col("hits").desc(), "article_id")
+    want = {(r["keyword"], r["article_id"]): r["r"] for r in m.withColumn("r", F.row_number().over(w)).collect()}
+    assert got == want
