@@ -60,10 +60,11 @@ def corpus_window(spark: SparkSession, folder: str, days: int = 30, lo=None, hi=
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Replace the job's stored table and return it read back."""
-    path = work_path(df.sparkSession, "tables", name)
-    storage.write_table(df, path)
-    return storage.read_table(df.sparkSession, path)
+    """Replace the job's stored table by a new committed version and return
+    it read back; earlier versions stay until the owner prunes them."""
+    root = work_path(df.sparkSession, "tables", name)
+    storage.write_version(df, root)
+    return storage.read_latest(df.sparkSession, root)
 
 
 # Quote pages ---------------------------------------------------------------
@@ -317,11 +318,14 @@ def _models_path(spark):
     return work_path(spark, "tables", "price_models")
 
 
+def _save_models(spark, models):
+    storage.write_version(models, _models_path(spark))
+    return storage.read_latest(spark, _models_path(spark))
+
+
 def _fitted(spark, folder, **kw):
     m = feature_matrix(spark, folder, **kw).cache()
-    models = forecast.fit_models(m)
-    forecast.save_models(models, _models_path(spark))
-    return m, forecast.load_models(spark, _models_path(spark))
+    return m, _save_models(spark, forecast.fit_models(m))
 
 
 def test_predictions(spark, folder, **kw):
@@ -340,8 +344,7 @@ def forecast_report(spark, folder, **kw):
     stored = model_data_build(spark, folder, **kw)
     report = _stored(model_data.feature_report(stored), "feature_report")
     m = model_data.feature_matrix(report).cache()
-    forecast.save_models(forecast.fit_models(m), _models_path(spark))
-    models = forecast.load_models(spark, _models_path(spark))
+    models = _save_models(spark, forecast.fit_models(m))
     _stored(forecast.test_rows_with_features(m, models), "test_predictions")
     return forecast.forecast_report(m, models)
 
@@ -353,10 +356,10 @@ def saved_model_forecast(spark, folder, **kw):
     session's checkpoint folder; when there are none yet, one run stores them.
     """
     table = work_path(spark, "tables", "model_data")
-    if not (storage.path_exists(spark, _models_path(spark)) and storage.path_exists(spark, table)):
+    if not (storage.committed_versions(spark, _models_path(spark)) and storage.committed_versions(spark, table)):
         _fitted(spark, folder, **kw)
-    models = forecast.load_models(spark, _models_path(spark))
-    return forecast.saved_model_forecast(storage.read_table(spark, table), models)
+    models = storage.read_latest(spark, _models_path(spark))
+    return forecast.saved_model_forecast(storage.read_latest(spark, table), models)
 
 
 def daily_forecast_run(spark, folder, **kw):
@@ -372,7 +375,7 @@ def multi_symbol_model_data(spark, folder):
 
 def per_symbol_forecast_report(spark, folder, test_size=0.2):
     msd = multi_symbol_model_data(spark, folder)
-    return forecast.per_symbol_forecast_report(msd, test_size, work_path(spark, "tables", "symbol_models"))
+    return forecast.per_symbol_forecast_report(msd, test_size, lambda models: storage.write_version(models, work_path(spark, "tables", "symbol_models")))
 
 
 def pooled_symbol_model(spark, folder, test_size=0.2):

@@ -98,6 +98,7 @@ def as_of_backfill(pages, resp, scorer: Scorer, stock: str, gold: str, first, la
             r = resp.where(F.col("requested_at") < F.lit(end))
             as_of = _dt.datetime(d.year, d.month, d.day, tzinfo=_dt.timezone.utc)
             md = model_data.model_data_build(p, r, scorer, stock, gold, as_of, days)
+            # Only a partition a stopped run left without _SUCCESS is replaced.
             md.write.mode("overwrite").parquet(part)
         d = d + _dt.timedelta(days=1)
     out = spark.read.option("basePath", root).parquet(root)
