@@ -39,13 +39,17 @@ def response_news_matrix(resp: DataFrame, scorer: Scorer, lo=None, hi=None) -> D
 
 
 def corpus_news_matrix(articles: DataFrame, watch: DataFrame, scorer: Scorer, lo, hi, k: int | None = 100) -> DataFrame:
-    """keyword_day_matrix from the crawled corpus: match, select top k, score."""
+    """keyword_day_matrix from the crawled corpus: match, select top k per
+    watched keyword, score, summarize per day, then keep the matrix keywords.
+
+    News days are the days with any selected article, so a day whose articles
+    all fall under other watched keywords still gets a row (with zeros)."""
     matches = corpus.keyword_matches(articles, watch, lo, hi, "en")
-    selection = corpus.news_corpus_selection(matches, k).where(F.col("keyword").isin(list(news.MATRIX_KEYWORDS)))
+    selection = corpus.news_corpus_selection(matches, k).persist()
     ids = selection.select("article_id").distinct()
     picked = articles.join(ids, "article_id", "left_semi")
     sentiment = news.text_sentiment(picked, scorer)
-    summary = news.corpus_daily_summary(selection, sentiment, news.MATRIX_KEYWORDS)
+    summary = news.corpus_daily_summary(selection, sentiment)
     return news.keyword_day_matrix(summary)
 
 
