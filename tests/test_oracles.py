@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals it on the sf0.01 tables and on the
+"""Every query with DuckDB SQL stating its result equals that SQL on the sf0.01 tables and on the
 small odd tables (nulls, repeated rows and repeated keys)."""
 
 import pytest
