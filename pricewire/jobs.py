@@ -275,6 +275,12 @@ def article_asof_close(spark, folder, lo=None, hi=None, language="en", symbols=N
     return timeseries.article_asof_close(matches, _panel(spark, folder), symbols)
 
 
+def keyword_event_moves(spark, folder):
+    """Next-day relative close moves after each watched keyword's news days,
+    over the whole English corpus and every symbol of the bar feed."""
+    return timeseries.keyword_event_moves(_corpus_matches(spark, folder), _panel(spark, folder))
+
+
 def sentiment_close_correlation(spark, folder, k=100, lo=None, hi=None, language="en"):
     return timeseries.sentiment_close_correlation(corpus_daily_summary(spark, folder, k, lo, hi, language), _panel(spark, folder))
 

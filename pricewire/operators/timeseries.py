@@ -152,7 +152,10 @@ def next_change(panel: DataFrame, days: DataFrame) -> DataFrame:
         "next_close", F.last("close", ignorenulls=True).over(after)
     )
     return out.where(F.col("kind") == 1).select(
-        "symbol", F.col("d").alias("day"), (F.col("next_close") - F.col("prev_close")).alias("change")
+        "symbol",
+        F.col("d").alias("day"),
+        (F.col("next_close") - F.col("prev_close")).alias("change"),
+        F.col("prev_close"),
     )
 
 
@@ -185,3 +188,22 @@ def sentiment_close_correlation(summary: DataFrame, panel: DataFrame) -> DataFra
         "n",
         F.when((F.col("n") >= 2) & (F.col("vs") > 0) & (F.col("vc") > 0), F.col("c")).alias("corr"),
     )
+
+
+def keyword_event_moves(matches: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per (keyword, symbol): how the close moved to the next trading day after
+    days with matched news for the keyword.
+
+    For each keyword day d and symbol, the move is the first close after d
+    over the last close on or before d, minus 1.  Columns: keyword, symbol,
+    event_days (days with a defined move), mean_move, mean_abs_move.
+    """
+    days = matches.where(F.col("day").isNotNull()).select("day", "keyword").distinct()
+    moves = next_change(panel, days.select("day")).where(F.col("change").isNotNull() & (F.col("prev_close") != 0))
+    moves = moves.select("symbol", "day", (F.col("change") / F.col("prev_close")).alias("move"))
+    joined = days.join(broadcast_if_small(moves), "day")
+    return joined.groupBy("keyword", "symbol").agg(
+        F.count(F.lit(1)).alias("event_days"),
+        F.avg("move").alias("mean_move"),
+        F.avg(F.abs("move")).alias("mean_abs_move"),
+    )

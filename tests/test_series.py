@@ -73,3 +73,22 @@ def test_plans_have_no_cartesian_or_row_udf(spark, sf001, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_keyword_event_moves_brute_force(spark, sf001):
+    got = {(r["keyword"], r["symbol"]): r for r in jobs.keyword_event_moves(spark, sf001).collect()}
+    bars = [r for r in jobs.daily_close_panel(spark, sf001).collect() if r["close"] is not None]
+    days = {(r["day"], r["keyword"]) for r in jobs._corpus_matches(spark, sf001).collect()}
+    syms = {b["symbol"] for b in bars}
+    want = {}
+    for day, kw in days:
+        for s in syms:
+            mine = sorted((b["trade_date"], b["close"]) for b in bars if b["symbol"] == s)
+            before = [c for d, c in mine if d <= day]
+            after = [c for d, c in mine if d > day]
+            if before and after and before[-1] != 0:
+                want.setdefault((kw, s), []).append(after[0] / before[-1] - 1)
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k]["event_days"] == len(v)
+        assert got[k]["mean_move"] == pytest.approx(sum(v) / len(v))
