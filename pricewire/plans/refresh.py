@@ -13,7 +13,7 @@ from pricewire.operators import quotes
 from pricewire.plans import model_data
 from pricewire.session import to_utc
 from pricewire.sources import storage
-from pricewire.streaming.batchlog import read_log, write_batch
+from pricewire.streaming.batchlog import compact, read_log, unchanged, write_batch
 
 QUOTE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
@@ -49,6 +49,22 @@ def quote_history(spark: SparkSession, root: str) -> DataFrame:
     return quotes.one_per_day(log, QUOTE_COLUMNS).select("symbol", "date", *QUOTE_COLUMNS, "page_id")
 
 
+def _history_merge(log: DataFrame) -> DataFrame:
+    # Per (symbol, date) the row quote_history would pick, with all log columns.
+    cols = [c for c in log.columns if c not in ("symbol", "date")]
+    pick = F.struct(F.col("page_id"), (-F.col("row_pos")).alias("neg_pos"))
+    best = F.max_by(F.struct(*[F.col(c) for c in cols]), pick)
+    return log.groupBy("symbol", "date").agg(best.alias("b")).select("symbol", "date", *[F.col(f"b.{c}").alias(c) for c in cols])
+
+
+def compact_quote_history(spark: SparkSession, root: str) -> None:
+    """Fold the merged-page logs into snapshots: the quote log keeps one row
+    per (symbol, date), the page and reject logs are rewritten as they are."""
+    compact(spark, f"{root}/quotes", _history_merge)
+    compact(spark, f"{root}/pages", unchanged)
+    compact(spark, f"{root}/rejects", unchanged)
+
+
 def _manifest(pages: DataFrame, resp: DataFrame) -> dict:
     p = pages.agg(F.count(F.lit(1)).alias("pages"), F.max("page_id").alias("max_page_id"), F.bit_xor(F.xxhash64("page_id")).alias("page_hash"))
     r = resp.agg(F.count(F.lit(1)).alias("responses"), F.max("requested_at").alias("last_request"), F.bit_xor(F.xxhash64("response_id")).alias("response_hash"))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricewire.functions.columns import nan_to_null
 from pricewire.operators.bars import BAR_COLUMNS, reject_reason
-from pricewire.streaming.batchlog import read_log, write_batch
+from pricewire.streaming.batchlog import compact, newest_per_key, read_log, write_batch
 
 
 def _current(stream: DataFrame) -> DataFrame:
@@ -59,3 +59,12 @@ def quarantine_table(spark: SparkSession, quarantine_root: str) -> DataFrame:
     """Current quarantine: keys whose newest logged reason is not NULL."""
     log = read_log(spark, quarantine_root)
     return _newest(log, ["reason"]).where(F.col("reason").isNotNull())
+
+
+def compact_bar_tables(spark: SparkSession, table_root: str, quarantine_root: str | None = None) -> None:
+    """Fold the current-bars log (and the quarantine log) into snapshots that
+    keep the newest row per key; later reads start from them."""
+    keys = ["symbol", "trade_date"]
+    compact(spark, table_root, newest_per_key(keys, ["received_at"], BAR_COLUMNS))
+    if quarantine_root is not None:
+        compact(spark, quarantine_root, newest_per_key(keys, ["received_at"], ["reason"]))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricewire.functions.columns import norm_keyword
 from pricewire.functions.sentiment import Scorer
 from pricewire.operators import news, responses
-from pricewire.streaming.batchlog import read_log, write_batch
+from pricewire.streaming.batchlog import compact, read_log, totals_per_key, unchanged, write_batch
 
 
 def start_response_ingest(stream: DataFrame, root: str, checkpoint: str, scorer: Scorer | None = None, **trigger) -> StreamingQuery:
@@ -67,3 +67,13 @@ def summary_table(spark: SparkSession, root: str, keywords=news.MATRIX_KEYWORDS)
         F.coalesce(F.col("total") / F.col("n"), F.lit(0.0)).alias("sentiment"),
         F.coalesce("n", F.lit(0)).cast("bigint").alias("articles"),
     )
+
+
+def compact_response_logs(spark: SparkSession, root: str) -> None:
+    """Fold the ingest logs into snapshots: flattened rows and quarantined
+    bodies are rewritten as they are, failure counts and summary partial sums
+    are added up per key."""
+    compact(spark, f"{root}/articles", unchanged)
+    compact(spark, f"{root}/quarantine", unchanged)
+    compact(spark, f"{root}/failures", totals_per_key(["keyword"], ["calls", "failed", "unreadable", "articles"]))
+    compact(spark, f"{root}/partials", totals_per_key(["day", "keyword"], ["n", "total"]))
