@@ -12,23 +12,24 @@ import numpy as np
 
 
 def _best_split(x: np.ndarray, r: np.ndarray, min_leaf: int):
-    n, p = x.shape
-    best = (0.0, -1, 0.0)
+    # Every feature at once: sort each column, prefix-sum the residuals and
+    # score each cut; then the first feature whose best cut beats the others.
+    n = len(r)
     total = r.sum()
-    for j in range(p):
-        order = np.argsort(x[:, j], kind="mergesort")
-        xs, rs = x[order, j], r[order]
-        csum = np.cumsum(rs)[:-1]
-        left_n = np.arange(1, n)
-        right_n = n - left_n
-        gain = csum**2 / left_n + (total - csum) ** 2 / right_n - total**2 / n
-        valid = (xs[1:] > xs[:-1]) & (left_n >= min_leaf) & (right_n >= min_leaf)
-        if not valid.any():
-            continue
-        gain = np.where(valid, gain, -np.inf)
-        i = int(np.argmax(gain))
-        if gain[i] > best[0] + 1e-12:
-            best = (float(gain[i]), j, float(xs[i]))
+    order = np.argsort(x, axis=0, kind="mergesort")
+    xs = np.take_along_axis(x, order, axis=0)
+    csum = np.cumsum(r[order], axis=0)[:-1]
+    left_n = np.arange(1, n)[:, None]
+    right_n = n - left_n
+    gain = csum**2 / left_n + (total - csum) ** 2 / right_n - total**2 / n
+    valid = (xs[1:] > xs[:-1]) & (left_n >= min_leaf) & (right_n >= min_leaf)
+    gain = np.where(valid, gain, -np.inf)
+    at = np.argmax(gain, axis=0)
+    top = gain[at, np.arange(x.shape[1])]
+    best = (0.0, -1, 0.0)
+    for j in range(x.shape[1]):
+        if top[j] > best[0] + 1e-12:
+            best = (float(top[j]), j, float(xs[at[j], j]))
     return best
 
 
