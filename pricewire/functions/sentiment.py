@@ -24,6 +24,7 @@ the task: no explode, no shuffle and no Python per token.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -61,26 +62,25 @@ class Scorer:
         return F.coalesce(_score(self, text), F.lit(0.0))
 
 
-def _check_size(df: DataFrame, what: str) -> None:
-    n = df.count()
-    if n > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"{what} has {n} entries, more than {MAX_LEXICON_ENTRIES} allowed in a map literal")
+def _bounded_rows(df: DataFrame, what: str) -> list:
+    # Never brings more than the bound plus one row to the driver.
+    rows = df.limit(MAX_LEXICON_ENTRIES + 1).collect()
+    if len(rows) > MAX_LEXICON_ENTRIES:
+        raise ValueError(f"{what} has more than {MAX_LEXICON_ENTRIES} entries allowed in a map literal")
+    return rows
 
 
 def build_scorer(lexicon: DataFrame, word_rules: DataFrame) -> Scorer:
     """Read the lexicon (token, valence) and word rules (token, kind, weight)."""
-    _check_size(lexicon, "lexicon")
-    _check_size(word_rules, "word_rules")
-    lex = {r["token"]: float(r["valence"]) for r in lexicon.select("token", "valence").collect()}
-    rules = [(r["token"], r["kind"], float(r["weight"])) for r in word_rules.select("token", "kind", "weight").collect()]
+    lex = {r["token"]: float(r["valence"]) for r in _bounded_rows(lexicon.select("token", "valence"), "lexicon")}
+    rules = [(r["token"], r["kind"], float(r["weight"])) for r in _bounded_rows(word_rules.select("token", "kind", "weight"), "word_rules")]
 
     def as_map(pairs, value_type):
-        if not pairs:
-            return F.create_map().cast(T.MapType(T.StringType(), value_type))
-        flat = []
-        for k, v in pairs:
-            flat += [F.lit(k), F.lit(v).cast(value_type)]
-        return F.create_map(*flat)
+        # One JSON literal per map: the optimizer folds from_json over it into a
+        # map constant, and building it costs a few calls however large it is.
+        # A null token can never match a text token, so it is left out.
+        body = json.dumps({k: v for k, v in pairs if k is not None})
+        return F.from_json(F.lit(body), T.MapType(T.StringType(), value_type))
 
     scoring_rules = [(t, k, w) for t, k, w in rules if k in ("booster", "dampener", "negator")]
     contrast = tuple(t for t, k, _ in rules if k == "contrast")
