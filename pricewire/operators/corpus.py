@@ -11,6 +11,7 @@ its (article, keyword, hits) output moves on.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,34 +67,29 @@ def watch_list_normalization(watch: DataFrame) -> DataFrame:
 def keyword_list(watch: DataFrame, language: str = "en", keywords=None) -> list[tuple[str, list[str]]]:
     """Normalized keywords of a language with their word tokens (driver side).
 
-    The watch list is bounded by ``MAX_WATCH_KEYWORDS``; it is counted first.
+    The watch list is bounded by ``MAX_WATCH_KEYWORDS``; at most one row past
+    the bound reaches the driver.
     """
     if keywords is not None:
         src = watch.sparkSession.createDataFrame([(k,) for k in keywords], "keyword string")
     else:
         src = watch.where(F.col("lang") == language).select("keyword")
     norm = src.select(normalize_keyword(F.col("keyword")).alias("keyword")).where(F.col("keyword") != "").distinct()
-    n = norm.count()
-    if n > MAX_WATCH_KEYWORDS:
-        raise ValueError(f"watch list of {n} keywords exceeds {MAX_WATCH_KEYWORDS}")
-    rows = norm.select("keyword", word_tokens(F.col("keyword")).alias("toks")).collect()
+    rows = norm.select("keyword", word_tokens(F.col("keyword")).alias("toks")).limit(MAX_WATCH_KEYWORDS + 1).collect()
+    if len(rows) > MAX_WATCH_KEYWORDS:
+        raise ValueError(f"watch list exceeds {MAX_WATCH_KEYWORDS} keywords")
     return sorted((r["keyword"], list(r["toks"])) for r in rows if r["toks"])
 
 
 def _matcher(kws: list[tuple[str, list[str]]]):
-    by_first: dict[str, list[tuple[str, list[str]]]] = {}
+    # First token -> keywords starting with it, as one JSON literal that the
+    # optimizer folds into a map constant.
+    by_first: dict[str, list[dict]] = {}
     for k, toks in kws:
-        by_first.setdefault(toks[0], []).append((k, toks))
+        by_first.setdefault(toks[0], []).append({"keyword": k, "toks": toks})
     entry = T.StructType([T.StructField("keyword", T.StringType()), T.StructField("toks", T.ArrayType(T.StringType()))])
-    if not by_first:
-        return F.create_map().cast(T.MapType(T.StringType(), T.ArrayType(entry)))
-    flat = []
-    for first, items in sorted(by_first.items()):
-        flat.append(F.lit(first))
-        flat.append(
-            F.array(*[F.struct(F.lit(k).alias("keyword"), F.array(*[F.lit(t) for t in toks]).alias("toks")) for k, toks in items])
-        )
-    return F.create_map(*flat)
+    body = json.dumps(dict(sorted(by_first.items())))
+    return F.from_json(F.lit(body), T.MapType(T.StringType(), T.ArrayType(entry)))
 
 
 def _occurrences(tokens: Column, kmap: Column, width: int) -> Column:
