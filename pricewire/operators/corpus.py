@@ -137,9 +137,11 @@ def match_keywords(articles: DataFrame, kws: list[tuple[str, list[str]]]) -> Dat
         word_tokens(nfc(F.coalesce(F.col("title"), F.lit("")))).alias("tt"),
         word_tokens(nfc(F.coalesce(F.col("description"), F.lit("")))).alias("dt"),
     )
+    # No filter on empty hits: exploding an empty run list yields no rows, and
+    # a filter would be pushed below this projection and match every text twice.
     found = texts.select(
         "article_id", "day", F.concat(_occurrences(F.col("tt"), kmap, width), _occurrences(F.col("dt"), kmap, width)).alias("hits")
-    ).where(F.size("hits") > 0)
+    )
     per_kw = found.select("article_id", "day", F.explode(_count_runs(F.array_sort("hits"))).alias("m"))
     return per_kw.select("article_id", F.col("m.keyword").alias("keyword"), "day", F.col("m.n").alias("hits"))
 

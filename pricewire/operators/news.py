@@ -128,7 +128,7 @@ def lexicon_token_usage(articles: DataFrame, lexicon: DataFrame, scorer: Scorer)
             F.transform(space_tokens(nfc(F.col("t"))), lambda x: F.lower(x)),
             lambda x: F.map_contains_key(scorer.valence, x),
         ).alias("hits"),
-    ).where(F.size("hits") > 0)
+    )
     per = toks.select("article_id", F.explode("hits").alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("article_id").alias("articles")
     )
