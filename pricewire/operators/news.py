@@ -15,7 +15,7 @@ from pricewire.functions.columns import published_day, trim_ws
 from pricewire.functions.sentiment import Scorer, score_texts
 from pricewire.functions.text import nfc, space_tokens
 from pricewire.operators.corpus import DEFAULT_KEYWORDS
-from pricewire.operators.sizing import broadcast_if_small
+from pricewire.operators.sizing import broadcast_if_small, pairs
 
 MATRIX_KEYWORDS = DEFAULT_KEYWORDS
 
@@ -59,19 +59,20 @@ def daily_keyword_summary(rows: DataFrame, score_col: str, keywords=None, day_co
     keyword, with 0 and 0 for a keyword absent that day.
 
     ``keywords=None`` keeps the keywords present in ``rows``.  The day x keyword
-    grid is as large as (days with news) x (keywords); it is built from the
-    per-day aggregate with one array literal, not a join.
+    grid is as large as (days with news) x (keywords).  A given keyword list
+    becomes one array literal exploded per day; the keywords present are
+    never collected: the grid is a bucketed equi-join of days and keywords.
     """
     r = rows.where(F.col(day_col).isNotNull()).select(F.col(day_col).alias("day"), "keyword", F.col(score_col).alias("s"))
-    if keywords is not None:
-        kws = sorted({k.strip().lower() for k in keywords})
-    else:
-        kws = sorted(x["keyword"] for x in r.select("keyword").distinct().collect())
     agg = r.groupBy("day", "keyword").agg(F.avg("s").alias("sentiment"), F.count(F.lit(1)).alias("articles"))
     days = r.select("day").distinct()
-    if not kws:
-        return days.select("day", F.lit(None).cast("string").alias("keyword"), F.lit(0.0).alias("sentiment"), F.lit(0).cast("bigint").alias("articles")).where(F.lit(False))
-    grid = days.select("day", F.explode(F.array(*[F.lit(k) for k in kws])).alias("keyword"))
+    if keywords is None:
+        grid = pairs(days, r.select("keyword").where(F.col("keyword").isNotNull()).distinct())
+    else:
+        kws = sorted({k.strip().lower() for k in keywords})
+        if not kws:
+            return days.select("day", F.lit(None).cast("string").alias("keyword"), F.lit(0.0).alias("sentiment"), F.lit(0).cast("bigint").alias("articles")).where(F.lit(False))
+        grid = days.select("day", F.explode(F.array(*[F.lit(k) for k in kws])).alias("keyword"))
     return grid.join(agg, ["day", "keyword"], "left").select(
         "day",
         "keyword",

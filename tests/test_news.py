@@ -107,3 +107,36 @@ def test_uncapped_rank_equals_window_rank(spark, sf001):
     w = Window.partitionBy("keyword").orderBy(F.col("hits").desc(), "article_id")
     want = {(r["keyword"], r["article_id"]): r["r"] for r in m.withColumn("r", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_corpus_daily_summary_fills_every_present_keyword_on_every_news_day(spark):
+    d1, d2, d3 = dt.date(2024, 5, 1), dt.date(2024, 5, 2), dt.date(2024, 5, 3)
+    selection = spark.createDataFrame(
+        [
+            ("war", 1, d1, 2, 1),
+            ("war", 2, d1, 1, 2),
+            ("election", 2, d1, 1, 1),  # one article under two keywords
+            ("election", 3, d2, 3, 2),
+            ("disaster", 4, d3, 1, 1),
+            ("disaster", 5, d3, 1, 2),  # no score: counted, left out of the mean
+            ("war", 6, None, 1, 3),  # no day: left out
+        ],
+        "keyword string, article_id bigint, day date, hits int, rank int",
+    )
+    sentiment = spark.createDataFrame([(1, 0.5), (2, -0.25), (3, 0.75), (4, 0.2), (6, 1.0)], "article_id bigint, mean_score double")
+    got = news.corpus_daily_summary(selection, sentiment)
+
+    sel = [r for r in selection.collect() if r.day is not None]
+    score = {r.article_id: r.mean_score for r in sentiment.collect()}
+    days = {r.day for r in sel}
+    kws = {r.keyword for r in sel}
+    want = []
+    for day in days:
+        for kw in kws:
+            rows = [r for r in sel if r.day == day and r.keyword == kw]
+            vals = [score[r.article_id] for r in rows if r.article_id in score]
+            want.append((day, kw, sum(vals) / len(vals) if vals else 0.0, len(rows)))
+    from tests.compare import rows_of, same_rows
+
+    same_rows(rows_of(got.select("day", "keyword", "sentiment", "articles").collect()), rows_of(want))
+    assert got.count() == len(days) * len(kws) == 9
