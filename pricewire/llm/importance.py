@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewire.llm.examples import LABELLED, with_examples
-from pricewire.llm.storage import saved
+from pricewire.llm.storage import free_name, saved
 
 BUCKETS = 1 << 14
 #: Words, and runs of other characters that are not white space.
 TOKEN = re.compile(rb"[0-9a-z\x80-\xff]+|[^0-9a-z\x80-\xff\s]+")
 SMOOTHING = 0.5
+#: Cost of losing good documents against that of keeping bad ones.
+GOOD_LOSS = 10.0
 
 
 def features(text: str | None) -> np.ndarray:
@@ -34,65 +36,74 @@ def features(text: str | None) -> np.ndarray:
     return np.concatenate((words, pairs ^ pairs >> 15)) % BUCKETS
 
 
-def log_ratio(docs: DataFrame, labels: DataFrame, id: str, text: str, labelled: int) -> np.ndarray:
-    """Per bucket, log probability in good documents less that in all documents.
-
-    Without good documents, every ratio is one.
-    """
+def bucket_counts(rows: DataFrame, text: str) -> np.ndarray:
+    """Features per bucket: a row for the good examples and one for all documents."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for rows in batches:
-            for value, good in zip(rows["text"], rows["good"]):
+            for value, good in zip(rows[text], rows["_good"]):
                 counts = np.bincount(features(value), minlength=BUCKETS)
                 raw += counts
                 if good is True:
                     target += counts
         yield pd.DataFrame({"bucket": np.arange(BUCKETS), "raw": raw, "target": target})[raw > 0]
 
-    rows = with_examples(docs.select(id, text), labels, id, labelled).select(
-        F.col(text).alias("text"), F.col("_good").alias("good")
-    )
     counts = (
-        rows.mapInPandas(count, "bucket int, raw long, target long")
+        rows.select(text, "_good")
+        .mapInPandas(count, "bucket int, raw long, target long")
         .groupBy("bucket")
         .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
         .toPandas()
     )
     table = np.zeros((2, BUCKETS))
     table[:, counts["bucket"]] = counts[["target", "raw"]].to_numpy().T
-    if not table[0].any():
-        return np.zeros(BUCKETS)
-    smooth = np.log(table + SMOOTHING) - np.log((table + SMOOTHING).sum(axis=1, keepdims=True))
-    return smooth[0] - smooth[1]
+    return table
+
+
+def log_ratio(found: np.ndarray, counts: np.ndarray, good: bool) -> float:
+    """Log probability of a text's features in good examples less that in all documents.
+
+    A good example is weighed by the others, without its own features, as any
+    other document is.  Without good examples, all weights are zero.
+    """
+    target, raw = counts[0], counts[1]
+    if good:
+        target = target - np.bincount(found, minlength=BUCKETS)
+    if not target.any():
+        return 0.0
+    whole = np.log((raw + SMOOTHING).sum()) - np.log((target + SMOOTHING).sum())
+    return float(np.log((target[found] + SMOOTHING) / (raw[found] + SMOOTHING)).sum() + whole * len(found))
 
 
-def weighted(docs: DataFrame, ratio: np.ndarray, text: str, seed: int) -> DataFrame:
+def weighted(rows: DataFrame, counts: np.ndarray, text: str, seed: int) -> DataFrame:
     """Add ``log_weight`` and ``draw``, the weight with Gumbel noise that depends on the seed and text alone."""
 
     @F.pandas_udf("double")
-    def weight(texts: pd.Series) -> pd.Series:
-        return pd.Series([float(ratio[features(t)].sum()) for t in texts])
+    def weight(texts: pd.Series, good: pd.Series) -> pd.Series:
+        return pd.Series([log_ratio(features(t), counts, g is True) for t, g in zip(texts, good)], dtype=float)
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(text)), 11) + 0.5) / float(1 << 53)
-    return docs.withColumns({"log_weight": weight(F.col(text)), "_noise": -F.log(-F.log(uniform))}).withColumn(
-        "draw", F.col("log_weight") + F.col("_noise")
+    return rows.withColumn("log_weight", weight(F.col(text), F.col("_good"))).withColumn(
+        "draw", F.col("log_weight") - F.log(-F.log(uniform))
     )
 
 
-def threshold(rated: pd.DataFrame) -> float:
-    """The weight that parts good from bad examples with the fewest errors, a share of each kind counting alike.
+def threshold(rated: pd.DataFrame, good_loss: float = GOOD_LOSS) -> float:
+    """The weight that parts good from bad examples at the least cost.
 
-    It lies midway between the examples on both sides.  Without examples of
-    both kinds it is minus infinity, and nothing is rejected.
+    Rejecting all good examples costs ``good_loss`` times as much as keeping
+    all bad ones.  The threshold lies midway between the examples on both
+    sides.  Where no threshold is worth its cost, as without examples of both
+    kinds, it is minus infinity, and nothing is rejected.
     """
     rated = rated.sort_values("log_weight")
     good = rated["good"].to_numpy(bool)
     if good.all() or not good.any():
         return -np.inf
-    errors = np.cumsum(good) / good.sum() + 1 - np.cumsum(~good) / (~good).sum()
-    at, weights = int(np.argmin(errors)), rated["log_weight"].to_numpy()
-    return float((weights[at] + weights[min(at + 1, len(weights) - 1)]) / 2)
+    costs = good_loss * np.cumsum(good) / good.sum() + 1 - np.cumsum(~good) / (~good).sum()
+    at, weights = int(np.argmin(costs)), rated["log_weight"].to_numpy()
+    return float((weights[at] + weights[min(at + 1, len(weights) - 1)]) / 2) if costs[at] < 1 else -np.inf
 
 
 def drawn(rows: DataFrame, k: int) -> DataFrame:
@@ -104,12 +115,11 @@ def drawn(rows: DataFrame, k: int) -> DataFrame:
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("draw").desc(), F.col("place")]
     ranged = saved(rows.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id()))
-    last, before = -1, 0
+    last, before, through = -1, 0, 0
     for part, n in sorted(map(tuple, ranged.groupBy("part").count().collect())):
-        last = part
-        if before + n > k:
+        if through >= k:
             break
-        before += n
+        last, before, through = part, through, through + n
     numbered = F.row_number().over(Window.partitionBy("part").orderBy(*order))
     edge = ranged.where(F.col("part") == last).withColumn("kept", numbered <= k - before)
     rest = ranged.where(F.col("part") != last).withColumn("kept", F.col("part") < last)
@@ -130,18 +140,19 @@ def sampled(
     table), the id, ``log_weight``, ``draw`` and ``kept``.  The raw model
     counts all documents, the target model those of at most ``labelled``
     labelled ones that are good.  As many documents are drawn as have a weight
-    beyond the threshold that best parts good from bad examples.  A null or
+    beyond the ``threshold`` between good and bad examples.  A null or
     empty text has weight zero.
     """
-    ratio = log_ratio(docs, labels, id, text, labelled)
-    rows = docs.select(F.monotonically_increasing_id().alias("place"), id, text)
-    rated = saved(weighted(rows, ratio, text, seed).select("place", id, "log_weight", "draw"))
-    examples = with_examples(rated, labels, id, labelled).where("_good is not null")
-    cut = threshold(examples.select("log_weight", F.col("_good").alias("good")).toPandas())
+    rows = with_examples(docs.select(F.monotonically_increasing_id().alias("place"), id, text), labels, id, labelled)
+    counts = bucket_counts(rows, text)
+    rated = saved(weighted(rows, counts, text, seed).select("place", id, "log_weight", "draw", "_good"))
+    examples = rated.where("_good is not null").select("log_weight", F.col("_good").alias("good"))
+    cut, rated = threshold(examples.toPandas()), rated.drop("_good")
     return drawn(rated, rated.where(F.col("log_weight") >= F.lit(cut)).count())
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """The drawn documents with the columns of ``docs``, which must be a stored table."""
-    kept = sampled(docs, labels, id, text, **settings).where("kept").select(F.col("place").alias("_place"))
-    return docs.withColumn("_place", F.monotonically_increasing_id()).join(kept, "_place", "left_semi").drop("_place")
+    place = free_name(docs, "place")
+    kept = sampled(docs, labels, id, text, **settings).where("kept").select(F.col("place").alias(place))
+    return docs.withColumn(place, F.monotonically_increasing_id()).join(kept, place, "left_semi").drop(place)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewire.llm.components import connected_components
-from pricewire.llm.storage import saved
+from pricewire.llm.storage import free_name, saved
 
 #: Fingerprints under one posting that are still compared by a join; longer lists are compared in blocks.
 SHORT_LIST = 64
@@ -170,9 +170,9 @@ def one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text", *
     each time it is read: rows are told apart by their place, so that of rows
     repeating an id just one stays.
     """
-    placed = docs.withColumn("_place", F.monotonically_increasing_id())
-    groups = near_duplicate_groups(
-        placed.select(F.struct(F.col(id).isNull(), id, "_place").alias("key"), text), "key", text, **limits
-    )
-    kept = groups.where(F.col("key") == F.col("component_id")).select("key._place")
-    return placed.join(kept, "_place", "left_semi").drop("_place")
+    place = free_name(docs, "place")
+    placed = docs.withColumn(place, F.monotonically_increasing_id())
+    ranked = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"), F.col(place).alias("place"))
+    groups = near_duplicate_groups(placed.select(ranked.alias("key"), text), "key", text, **limits)
+    kept = groups.where(F.col("key") == F.col("component_id")).select(F.col("key.place").alias(place))
+    return placed.join(kept, place, "left_semi").drop(place)

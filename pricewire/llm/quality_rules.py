@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewire.llm.storage import free_name
+
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"#*$%&|<>"
 #: Phrases of page furniture; a short line that holds one is not part of the text.
@@ -52,9 +54,14 @@ def bad_line(line: Column, marked: Column | None = None) -> Column:
 
 
 def with_quality(
-    docs: DataFrame, text: str = "text", min_words: int = 50, max_repeated: int = 50, min_kept: float = 0.5
+    docs: DataFrame,
+    text: str = "text",
+    quality: str = "quality",
+    min_words: int = 50,
+    max_repeated: int = 50,
+    min_kept: float = 0.5,
 ) -> DataFrame:
-    """Add a struct column ``quality`` with each text's measures and verdict.
+    """Add a struct column, named by ``quality``, with each text's measures and verdict.
 
     Fields: ``n_words``; ``word_chars``, the characters in words;
     ``n_symbols``, those of ``#*$%&|<>``; ``n_dup_lines``, lines with a word
@@ -65,7 +72,7 @@ def with_quality(
     keeps less than ``min_kept`` of its characters.
 
     A null text counts as empty, fails, and stays null when cleaned.  A column
-    already named ``quality`` is replaced.  Nothing is shuffled.
+    of that name is replaced.  Nothing is shuffled.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     # Word and line arrays, then sorted window hashes, each finished before the next step reads them.
@@ -110,7 +117,7 @@ def with_quality(
     n, repeat, clean = F.col("_q_n").cast("long"), F.col("_q_repeat"), F.col("_q_clean")
     failed = (n < min_words) | (repeat * 100 > n * max_repeated)
     return rows.withColumn(
-        "quality",
+        quality,
         F.struct(
             n.alias("n_words"),
             F.length(F.array_join("_q_words", "")).cast("long").alias("word_chars"),
@@ -126,7 +133,11 @@ def with_quality(
 
 def cleaned_documents(docs: DataFrame, text: str = "text", chars: str = "n_chars", **limits: float) -> DataFrame:
     """Documents that pass, without their bad lines; the column ``chars``, if there is one, counts what is left."""
-    rated = with_quality(docs, text, **limits).where("quality.kept").withColumn(text, F.col("quality.cleaned"))
+    quality, passed = free_name(docs, "quality"), free_name(docs, "passed")
+    rated = with_quality(docs, text, quality, **limits)
+    # Spark moves a plain filter below the steps that lead to the verdict and repeats them there, once per word.
+    rated = rated.withColumn(passed, F.explode_outer(F.array(F.col(quality)["kept"]))).where(F.col(passed))
+    cleaned = {text: F.col(quality)["cleaned"]}
     if chars in docs.columns:
-        rated = rated.withColumn(chars, F.length(text).cast(docs.schema[chars].dataType))
-    return rated.select(docs.columns)
+        cleaned[chars] = F.length(F.col(quality)["cleaned"]).cast(docs.schema[chars].dataType)
+    return rated.withColumns(cleaned).drop(quality, passed)

@@ -37,6 +37,14 @@ def new_folder(spark: SparkSession, kind: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``rows`` has it in any case."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a URI; Hadoop writes local ones with a single slash."""
     if uri.startswith("file:"):
