@@ -94,16 +94,16 @@ def threshold(rated: pd.DataFrame, good_loss: float = GOOD_LOSS) -> float:
 
     Rejecting all good examples costs ``good_loss`` times as much as keeping
     all bad ones.  The threshold lies midway between the examples on both
-    sides.  Where no threshold is worth its cost, as without examples of both
-    kinds, it is minus infinity, and nothing is rejected.
+    sides of it; where no bad example lies below the good ones, it is the
+    smallest weight of an example.  Without good examples nothing is rejected.
     """
     rated = rated.sort_values("log_weight")
-    good = rated["good"].to_numpy(bool)
-    if good.all() or not good.any():
+    good, weights = rated["good"].to_numpy(bool), rated["log_weight"].to_numpy()
+    if not good.any():
         return -np.inf
-    costs = good_loss * np.cumsum(good) / good.sum() + 1 - np.cumsum(~good) / (~good).sum()
-    at, weights = int(np.argmin(costs)), rated["log_weight"].to_numpy()
-    return float((weights[at] + weights[min(at + 1, len(weights) - 1)]) / 2) if costs[at] < 1 else -np.inf
+    lost, kept_bad = np.cumsum(good) - good, np.cumsum(~good[::-1])[::-1]
+    at = int(np.argmin(good_loss * lost / good.sum() + kept_bad / max(1, (~good).sum())))
+    return float((weights[max(at - 1, 0)] + weights[at]) / 2)
 
 
 def drawn(rows: DataFrame, k: int) -> DataFrame:

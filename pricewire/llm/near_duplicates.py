@@ -156,7 +156,8 @@ def near_duplicate_groups(
     rooted = by_print.join(roots.withColumnRenamed("node", "f"), "f", "left").select(
         "f", "least", F.coalesce("root", "f").alias("root")
     )
-    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    # Stored, so that both sides of the join are dealt out for it alone and a large group can be split.
+    names = saved(rooted.groupBy("root").agg(F.min("least").alias("component_id")))
     named = saved(rooted.join(names, "root").select("f", "component_id"))
     return prints.join(named, "f").select(
         F.col("id").alias(id), F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id"
