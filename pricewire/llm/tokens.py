@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 from functools import cache
-from itertools import chain, islice
+from itertools import compress, islice
+from operator import not_
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -66,16 +67,26 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        split = [t.split(" ") for t in texts]
-        firsts = self._plain([s[0] for s in split])
-        new = set(chain.from_iterable(islice(s, 1, None) for s in split)).difference(self.words)
+        known, found, new = self.words, [], set()
+        firsts = self._plain([t.partition(" ")[0] for t in texts])
+        for text in texts:
+            words = text.split(" ")[1:]
+            ids = list(map(known.get, words))
+            missing = set(compress(words, map(not_, ids))).difference(known)
+            new |= missing
+            found.append((words, None if missing else ids))
         if new:
             self._learn(new)
-        out, known = [], self.words
-        for text, first, words in zip(texts, firsts, split):
-            ids = [known[w] for w in islice(words, 1, None)]
-            whole = None in ids or words[0][-1:].isspace()
-            out.append(self._plain([text])[0] if whole else first + b"".join(ids))
+        out = []
+        for text, first, (words, ids) in zip(texts, firsts, found):
+            try:
+                out.append(b"".join([first, *(ids or map(known.__getitem__, words))]))
+                whole = text.partition(" ")[0][-1:].isspace()
+            except TypeError:  # a word without ids of its own
+                out.append(b"")
+                whole = True
+            if whole:
+                out[-1] = self._plain([text])[0]
         if len(known) > KEPT_WORDS:
             self.words = dict(islice(known.items(), KEPT_WORDS // 2, None))
         return out

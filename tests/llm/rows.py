@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from functools import cache
 
 import xxhash
 from tokenizers import Tokenizer
@@ -90,6 +91,7 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@cache
 def tokenizer() -> Tokenizer:
     found = Tokenizer.from_file(tokenizer_path())
     found.no_truncation()
