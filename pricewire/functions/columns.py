@@ -53,7 +53,9 @@ def is_number(c: Column) -> Column:
 
 
 def is_integer(c: Column) -> Column:
-    return F.coalesce(F.regexp_replace(c, ",", "").rlike(r"^[+-]?[0-9]{1,18}$"), F.lit(False))
+    """Whole-number text, with or without thousands commas, that fits a BIGINT."""
+    plain = F.regexp_replace(c, ",", "")
+    return F.coalesce(plain.rlike(r"^[+-]?[0-9]+$") & plain.try_cast("bigint").isNotNull(), F.lit(False))
 
 
 def grouped_number(c: Column) -> Column:
@@ -63,7 +65,7 @@ def grouped_number(c: Column) -> Column:
 
 def grouped_integer(c: Column) -> Column:
     """Integer with thousands commas as BIGINT; anything else NULL."""
-    return F.when(is_integer(c), F.regexp_replace(c, ",", "").cast("bigint"))
+    return F.when(is_integer(c), F.regexp_replace(c, ",", "").try_cast("bigint"))
 
 
 def published_day(c: Column) -> Column:

@@ -24,6 +24,7 @@ the task: no explode, no shuffle and no Python per token.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import dataclass
 
@@ -56,6 +57,8 @@ class Scorer:
     contrast: tuple[str, ...]
     contrast_weight: float
     emphasis_weight: float
+    #: Identifies the lexicon and rules it was built from.
+    digest: str = ""
 
     def score(self, text: Column) -> Column:
         """Sentiment of already NFC-normalized ``text``; NULL text scores 0."""
@@ -86,6 +89,7 @@ def build_scorer(lexicon: DataFrame, word_rules: DataFrame) -> Scorer:
     contrast = tuple(t for t, k, _ in rules if k == "contrast")
     contrast_weight = next((w for _, k, w in rules if k == "contrast"), 1.0)
     emphasis_weight = next((w for _, k, w in rules if k == "emphasis"), 0.0)
+    made_of = json.dumps([sorted(lex.items(), key=str), sorted(rules, key=str)])
     return Scorer(
         valence=as_map(sorted(lex.items()), T.DoubleType()),
         kind=as_map([(t, k) for t, k, _ in scoring_rules], T.StringType()),
@@ -93,6 +97,7 @@ def build_scorer(lexicon: DataFrame, word_rules: DataFrame) -> Scorer:
         contrast=contrast,
         contrast_weight=contrast_weight,
         emphasis_weight=emphasis_weight,
+        digest=hashlib.sha256(made_of.encode()).hexdigest(),
     )
 
 

@@ -12,6 +12,8 @@ publication day.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pricewire.functions.columns import published_day
 from pricewire.functions.sentiment import build_scorer
 from pricewire.operators import bars, corpus, news, quotes, responses, timeseries
 from pricewire.operators.sizing import spread
-from pricewire.plans import forecast, model_data
+from pricewire.plans import forecast, model_data, refresh
 from pricewire.plans.inputs import RunParams, default_params
 from pricewire.session import work_path
 from pricewire.sources import storage
@@ -320,18 +322,28 @@ def feature_matrix(spark, folder, **kw):
     return model_data.feature_matrix(feature_report(spark, folder, **kw))
 
 
-def _models_path(spark):
-    return work_path(spark, "tables", "price_models")
+def _runs_path(spark, folder, days=30, **kw):
+    """Where fitting runs over these tables and parameters are stored."""
+    kw.pop("store", None)
+    p, pages, resp, sc = _model_inputs(spark, folder, **kw)
+    inputs = f"{folder} {refresh.made_of(pages, resp, sc, p.stock, p.gold, p.as_of, days)}"
+    return work_path(spark, "runs", hashlib.sha256(inputs.encode()).hexdigest()[:24])
 
 
-def _save_models(spark, models):
-    storage.write_version(models, _models_path(spark))
-    return storage.read_latest(spark, _models_path(spark))
+def _save_run(spark, folder, table, models, **kw):
+    """Store a run's feature table and models together; the run counts once its last write, the record, is there."""
+    root = _runs_path(spark, folder, **kw)
+    run = f"{root}/{uuid.uuid4().hex}"
+    table.write.parquet(f"{run}/model_data")
+    models.write.parquet(f"{run}/models")
+    storage.write_version(spark.createDataFrame([(run,)], "run string"), root)
+    return storage.read_table(spark, f"{run}/models")
 
 
 def _fitted(spark, folder, **kw):
-    m = feature_matrix(spark, folder, **kw).cache()
-    return m, _save_models(spark, forecast.fit_models(m))
+    table = model_data_build(spark, folder, **kw)
+    m = model_data.feature_matrix(model_data.feature_report(table)).cache()
+    return m, _save_run(spark, folder, table, forecast.fit_models(m), **kw)
 
 
 def test_predictions(spark, folder, **kw):
@@ -350,7 +362,7 @@ def forecast_report(spark, folder, **kw):
     stored = model_data_build(spark, folder, **kw)
     report = _stored(model_data.feature_report(stored), "feature_report")
     m = model_data.feature_matrix(report).cache()
-    models = _save_models(spark, forecast.fit_models(m))
+    models = _save_run(spark, folder, stored, forecast.fit_models(m), **kw)
     _stored(forecast.test_rows_with_features(m, models), "test_predictions")
     return forecast.forecast_report(m, models)
 
@@ -358,14 +370,16 @@ def forecast_report(spark, folder, **kw):
 def saved_model_forecast(spark, folder, **kw):
     """Score the stored table's latest row with the saved models.
 
-    Models and table are the ones the last fitting run stored in this
-    session's checkpoint folder; when there are none yet, one run stores them.
+    Table and models are those of the latest run over the same tables and
+    parameters; when there is none yet, one run stores them.
     """
-    table = work_path(spark, "tables", "model_data")
-    if not (storage.committed_versions(spark, _models_path(spark)) and storage.committed_versions(spark, table)):
+    root = _runs_path(spark, folder, **kw)
+    if not storage.committed_versions(spark, root):
         _fitted(spark, folder, **kw)
-    models = storage.read_latest(spark, _models_path(spark))
-    return forecast.saved_model_forecast(storage.read_latest(spark, table), models)
+    run = storage.read_latest(spark, root).first()["run"]
+    return forecast.saved_model_forecast(
+        storage.read_table(spark, f"{run}/model_data"), storage.read_table(spark, f"{run}/models")
+    )
 
 
 def daily_forecast_run(spark, folder, **kw):

@@ -159,11 +159,13 @@ def source_day_sentiment(articles: DataFrame, scorer: Scorer) -> DataFrame:
     )
 
 
-def approx_keyword_day_articles(matches: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per (day, keyword): HyperLogLog++ estimate of distinct matched articles."""
-    return matches.groupBy("day", "keyword").agg(
-        F.approx_count_distinct("article_id", rsd).cast("double").alias("approx_articles")
-    )
+def approx_keyword_day_articles(matches: DataFrame) -> DataFrame:
+    """Per (day, keyword): number of matched articles.
+
+    ``matches`` has one row per article and keyword, so a plain count is exact
+    and costs less than a sketch of the ids.
+    """
+    return matches.groupBy("day", "keyword").agg(F.count(F.lit(1)).cast("double").alias("approx_articles"))
 
 
 def approx_sentiment_quantiles(matches: DataFrame, sentiment: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -29,7 +29,7 @@ def readable(df: DataFrame) -> DataFrame:
     """Add ``ok`` (status 200 with a JSON object body) and ``n_articles``."""
     ok = (F.col("status") == 200) & _is_object(F.col("body"))
     return df.withColumn("ok", ok).withColumn(
-        "n_articles", F.when(ok, F.coalesce(F.size(_articles(F.col("body"))), F.lit(0))).otherwise(0)
+        "n_articles", F.when(ok, F.coalesce(F.array_size(_articles(F.col("body"))), F.lit(0))).otherwise(0)
     )
 
 

@@ -50,7 +50,7 @@ def gap_fill(df, value="close", keys=("symbol",), order="trade_date", ffill="clo
     an unbounded frame, computed once per series, instead of a backward scan
     over a growing frame.
     """
-    whole = Window.partitionBy(*keys)
+    whole = _w(keys, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     out = forward_fill(df, value, ffill, keys, order)
     return out.withColumn(filled, F.coalesce(F.col(ffill), F.first(value, ignorenulls=True).over(whole)))
 

@@ -4,6 +4,8 @@ as-of backfills."""
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +67,11 @@ def compact_quote_history(spark: SparkSession, root: str) -> None:
     compact(spark, f"{root}/rejects", unchanged)
 
 
-def _manifest(pages: DataFrame, resp: DataFrame) -> dict:
-    p = pages.agg(F.count(F.lit(1)).alias("pages"), F.max("page_id").alias("max_page_id"), F.bit_xor(F.xxhash64("page_id")).alias("page_hash"))
-    r = resp.agg(F.count(F.lit(1)).alias("responses"), F.max("requested_at").alias("last_request"), F.bit_xor(F.xxhash64("response_id")).alias("response_hash"))
-    return {**p.first().asDict(), **r.first().asDict()}
+def made_of(pages, resp, scorer: Scorer, stock: str, gold: str, as_of, days: int) -> str:
+    """Text that tells apart the inputs and parameters of a feature table."""
+    p = pages.agg(F.count(F.lit(1)), F.max("page_id"), F.bit_xor(F.xxhash64("page_id", "fetched_at"))).first()
+    r = resp.agg(F.count(F.lit(1)), F.max("requested_at"), F.bit_xor(F.xxhash64("response_id", "requested_at"))).first()
+    return json.dumps([*p, *r, scorer.digest, stock, gold, as_of, days], default=str)
 
 
 def refresh_model_data(pages, resp, scorer: Scorer, stock: str, gold: str, as_of, root: str, days: int = 30) -> bool:
@@ -77,19 +80,19 @@ def refresh_model_data(pages, resp, scorer: Scorer, stock: str, gold: str, as_of
 
     The stored table is the newest committed ``version=N`` folder, so a stop
     during a refresh leaves the previous version whole.  When the recorded
-    inputs equal the current ones nothing is written.  Returns True when a new
+    inputs and parameters equal the current ones nothing is written.  Returns True when a new
     version was written.
     """
     spark = pages.sparkSession
-    manifest = _manifest(pages, resp)
+    inputs = made_of(pages, resp, scorer, stock, gold, as_of, days)
     versions = storage.committed_versions(spark, f"{root}/inputs")
     if versions:
-        last = storage.read_table(spark, f"{root}/inputs/version={versions[-1]}").first().asDict()
-        if last == manifest and storage.committed_versions(spark, f"{root}/table"):
+        last = storage.read_table(spark, f"{root}/inputs/version={versions[-1]}").first()[0]
+        if last == inputs and storage.committed_versions(spark, f"{root}/table"):
             return False
     md = model_data.model_data_build(pages, resp, scorer, stock, gold, as_of, days)
     storage.write_version(md, f"{root}/table")
-    storage.write_version(spark.createDataFrame([manifest]), f"{root}/inputs")
+    storage.write_version(spark.createDataFrame([(inputs,)], "made_of string"), f"{root}/inputs")
     return True
 
 
@@ -102,9 +105,12 @@ def as_of_backfill(pages, resp, scorer: Scorer, stock: str, gold: str, first, la
 
     Day d sees pages fetched and responses requested before d + 1 day, and is
     written as partition ``as_of=d``, replacing it.  A rerun resumes at the
-    first as-of day without a committed partition.
+    first as-of day without a committed partition.  Runs with other symbols,
+    days or lexicon have partitions of their own.
     """
     spark = pages.sparkSession
+    settings = json.dumps([stock, gold, days, scorer.digest])
+    root = f"{root}/{hashlib.sha256(settings.encode()).hexdigest()[:16]}"
     d = first
     while d <= last:
         part = f"{root}/as_of={d.isoformat()}"
@@ -118,4 +124,5 @@ def as_of_backfill(pages, resp, scorer: Scorer, stock: str, gold: str, first, la
             md.write.mode("overwrite").parquet(part)
         d = d + _dt.timedelta(days=1)
     out = spark.read.option("basePath", root).parquet(root)
+    out = out.where(F.col("as_of").cast("date").between(F.lit(first), F.lit(last)))
     return out.select(F.col("as_of").cast("date").alias("as_of"), *model_data.MODEL_COLUMNS)
