@@ -41,16 +41,19 @@ def default_window(as_of, days: int = 30) -> tuple[_dt.date, _dt.date]:
     return hi - _dt.timedelta(days=days), hi
 
 
-def article_window(articles: DataFrame, lo, hi, language: str = "en") -> DataFrame:
-    """Distinct articles in one language whose publication day is in [lo, hi]."""
+def _published_between(articles: DataFrame, lo, hi, language: str) -> DataFrame:
     return (
         articles_with_day(articles, "lang", "title", "description")
         .where((F.col("lang") == language) & F.col("day").between(F.lit(lo), F.lit(hi)))
         .select("article_id", "day", "title", "description")
-        .dropDuplicates(["article_id"])
     )
 
 
+def article_window(articles: DataFrame, lo, hi, language: str = "en") -> DataFrame:
+    """Distinct articles in one language whose publication day is in [lo, hi]."""
+    return _published_between(articles, lo, hi, language).dropDuplicates(["article_id"])
+
+
 def watch_list_normalization(watch: DataFrame) -> DataFrame:
     """One normalized keyword per language with its variants."""
     norm = watch.select(
@@ -148,18 +151,22 @@ def match_keywords(articles: DataFrame, kws: list[tuple[str, list[str]]]) -> Dat
 
 def keyword_matches(articles: DataFrame, watch: DataFrame, lo, hi, language: str = "en") -> DataFrame:
     """Watched keywords found in each in-window article, with hit counts."""
-    return match_keywords(article_window(articles, lo, hi, language), keyword_list(watch, language))
+    found = match_keywords(_published_between(articles, lo, hi, language), keyword_list(watch, language))
+    return _once_per_article(found)
+
+
+def _once_per_article(matches: DataFrame) -> DataFrame:
+    # Copies of an article are dropped after matching: its few matches are shuffled, not its text.
+    return matches.dropDuplicates(["article_id", "keyword"])
 
 
 def corpus_matches(articles: DataFrame, watch: DataFrame, language: str = "en") -> DataFrame:
     """Matches over the whole corpus in one language, with no date bounds;
     articles with a NULL publication day are dropped."""
-    arts = (
-        articles_with_day(articles, "lang", "title", "description")
-        .where((F.col("lang") == language) & F.col("day").isNotNull())
-        .dropDuplicates(["article_id"])
+    arts = articles_with_day(articles, "lang", "title", "description").where(
+        (F.col("lang") == language) & F.col("day").isNotNull()
     )
-    return match_keywords(arts, keyword_list(watch, language))
+    return _once_per_article(match_keywords(arts, keyword_list(watch, language)))
 
 
 def news_corpus_selection(matches: DataFrame, k: int | None = 100) -> DataFrame:

@@ -121,14 +121,13 @@ def rolling_keyword_sentiment(summary: DataFrame, sizes=(7, 14)) -> DataFrame:
 
 def lexicon_token_usage(articles: DataFrame, lexicon: DataFrame, scorer: Scorer) -> DataFrame:
     """How often each lexicon entry occurs as a token in titles and descriptions."""
-    a = articles.select("article_id", "title", "description").dropDuplicates(["article_id"])
-    texts = a.select("article_id", F.explode(F.array("title", "description")).alias("t")).where(F.col("t").isNotNull())
-    toks = texts.select(
-        "article_id",
-        F.filter(
-            F.transform(space_tokens(nfc(F.col("t"))), lambda x: F.lower(x)),
-            lambda x: F.map_contains_key(scorer.valence, x),
-        ).alias("hits"),
+    def found(text: str):
+        words = F.transform(space_tokens(nfc(F.col(text))), lambda x: F.lower(x))
+        return F.coalesce(F.filter(words, lambda x: F.map_contains_key(scorer.valence, x)), F.array().cast("array<string>"))
+
+    # Copies are dropped by what was found in them, so no text is shuffled.
+    toks = articles.select("article_id", F.concat(found("title"), found("description")).alias("hits")).dropDuplicates(
+        ["article_id"]
     )
     per = toks.select("article_id", F.explode("hits").alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("article_id").alias("articles")
