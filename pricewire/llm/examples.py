@@ -1,4 +1,4 @@
-"""Documents marked as good or bad by a bounded sample of labels."""
+"""Documents marked as good or bad by their labels."""
 
 from __future__ import annotations
 
@@ -9,20 +9,25 @@ from pyspark.sql import functions as F
 LABELLED = 50_000
 
 
-def with_examples(docs: DataFrame, labels: DataFrame, id: str = "doc_id", most: int = LABELLED) -> DataFrame:
-    """Add ``_good``: true for documents labelled good and not toxic, false for those labelled bad, else null.
+def rated_ids(labels: DataFrame, id: str = "doc_id") -> DataFrame:
+    """Every labelled id as ``_labelled`` with ``_good``: true if labelled good and not toxic, false if labelled bad.
 
-    Of more than ``most`` labelled ids, those with the smallest hashes are
-    used, an even sample that is the same each time.  An id labelled twice is
-    good only if it always is.
+    An id labelled twice is good only if it always is.
     """
     good = (F.min("quality") > 0) & (F.coalesce(F.max("toxic"), F.lit(0)) == 0)
-    rated = (
+    return (
         labels.where(F.col(id).isNotNull() & F.col("quality").isNotNull())
         .groupBy(F.col(id).alias("_labelled"))
         .agg(F.when(F.min("quality") == 0, False).when(good, True).alias("_good"))
         .where("_good is not null")
-        .orderBy(F.xxhash64("_labelled"), "_labelled")
-        .limit(most)
     )
+
+
+def with_examples(docs: DataFrame, labels: DataFrame, id: str = "doc_id", most: int = LABELLED) -> DataFrame:
+    """Add ``_good`` from a bounded sample of labels; null for all other documents.
+
+    Of more than ``most`` labelled ids, those with the smallest hashes are
+    used, an even sample that is the same each time.
+    """
+    rated = rated_ids(labels, id).orderBy(F.xxhash64("_labelled"), "_labelled").limit(most)
     return docs.join(F.broadcast(rated), F.col(id) == F.col("_labelled"), "left").drop("_labelled")

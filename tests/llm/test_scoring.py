@@ -1,4 +1,8 @@
+import math
 import random
+from collections import Counter
+
+import pytest
 
 from pricewire.llm import cross_entropy, importance
 from tests.llm.rows import WORDS, odd_texts, stored, table
@@ -28,6 +32,40 @@ def test_held_out_documents_are_told_apart(spark, tmp_path):
     assert right >= 0.97 * len(scores)
 
 
+def test_every_word_and_pair_is_counted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "SLICE_WORDS", 20_000)
+    pick = random.Random(3)
+    texts = [(i, " ".join(f"w{int(50_000 * pick.random() ** 1.5)}" for _ in range(400))) for i in range(300)]
+    good = range(0, 300, 2)
+    split = {i: t.split() for i, t in texts}
+    assert len({w for ws in split.values() for w in ws}) > 30_000
+
+    def counts(ids):
+        return Counter(w for i in ids for w in split[i]), Counter(p for i in ids for p in zip(split[i], split[i][1:]))
+
+    everything, target = counts(split), counts(good)
+
+    def loss(ws, model, less=(Counter(), Counter())):
+        (one, two), (own, own_two) = model, less
+        n = one.total() - own.total() + len(everything[0])
+        total = 0
+        for at, w in enumerate(ws):
+            chance = (one[w] - own[w] + 1) / n
+            if at:
+                v = ws[at - 1]
+                chance = (chance + min(1, (two[v, w] - own_two[v, w]) / max(1, one[v] - own[v]))) / 2
+            total -= math.log(chance)
+        return total / len(ws)
+
+    docs = stored(table(spark, texts), tmp_path / "docs")
+    known = spark.createDataFrame([(i, 1, 0) for i in good], "doc_id long, quality int, toxic int")
+    found = {r.doc_id: r for r in cross_entropy.scored(docs, known).collect()}
+    assert found.keys() == split.keys()
+    for i in range(0, 300, 29):
+        assert found[i].background_loss == pytest.approx(loss(split[i], everything))
+        assert found[i].target_loss == pytest.approx(loss(split[i], target, counts([i]) if i in good else (Counter(), Counter())))
+
+
 def test_stored_labels_held_out(spark, sf001):
     docs, known = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     held = known.where("doc_id % 2 = 1")
