@@ -44,11 +44,10 @@ def bad_line(line: Column, marked: Column | None = None) -> Column:
     """
     length = F.length(line)
     items = F.size(F.split(line, r"\s[|•»·>]\s")) - 1
-    has_items = line.contains(" | ") | line.contains(" • ") | line.contains(" » ") | line.contains(" · ")
     return (
         ((F.lit(True) if marked is None else marked) & (F.length(_only(line, MARKS)) * 10 > length))
         | ((length >= 80) & ~line.rlike(r"\p{P}"))
-        | (has_items & (items >= 3) & (items * 40 >= length))
+        | ((items >= 3) & (items * 40 >= length))
         | ((length <= FURNITURE_CHARS) & F.lower(line).rlike("|".join(BOILERPLATE)))
     )
 

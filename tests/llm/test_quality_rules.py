@@ -36,6 +36,7 @@ def test_odd_rows(spark):
         ("A plain sentence, with its marks.", False),
         ("", False),
         ("Home | News | Sport | Contact", True),
+        ("Home > Electronics > Cameras and lenses > Tripods", True),
         ("### *** $$$", True),
         ("All rights reserved", True),
         ("no marks at all " * 6, True),
