@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the mixed documents."""
-    return encoded(docs, tokenizer_file())
+    """Encode the mixed documents; the result holds their token ids."""
+    return encoded(docs, tokenizer_file(), keep_ids=True)
 
 
 STAGES = [("clean", clean), ("select", select), ("deduplicate", deduplicate), ("mix", mix), ("encode", encode)]

@@ -12,6 +12,7 @@ def test_all_stages_of_stored_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     assert 0 < out.select("doc_id").distinct().count() < docs.count()
     assert out.join(docs, "doc_id", "left_anti").count() == 0
+    assert out.where("ids is null or octet_length(ids) != 4 * n_tokens").count() == 0
 
 
 def test_stages_keep_the_columns_of_documents(spark, tmp_path):
