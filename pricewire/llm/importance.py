@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewire.llm.examples import LABELLED, with_examples
-from pricewire.llm.storage import free_name, saved
+from pricewire.llm.storage import free_name, placed, saved
 
 BUCKETS = 1 << 14
 #: Words, and runs of other characters that are not white space.
@@ -143,7 +143,11 @@ def sampled(
     beyond the ``threshold`` between good and bad examples.  A null or
     empty text has weight zero.
     """
-    rows = with_examples(docs.select(F.monotonically_increasing_id().alias("place"), id, text), labels, id, labelled)
+    return _sampled(placed(docs.select(id, text), "place"), labels, id, text, labelled, seed)
+
+
+def _sampled(rows, labels, id, text, labelled=LABELLED, seed=7) -> DataFrame:
+    rows = with_examples(rows, labels, id, labelled)
     counts = bucket_counts(rows, text)
     rated = saved(weighted(rows, counts, text, seed).select("place", id, "log_weight", "draw", "_good"))
     examples = rated.where("_good is not null").select("log_weight", F.col("_good").alias("good"))
@@ -152,7 +156,9 @@ def sampled(
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
-    """The drawn documents with the columns of ``docs``, which must be a stored table."""
+    """The drawn documents with the columns of ``docs``."""
     place = free_name(docs, "place")
-    kept = sampled(docs, labels, id, text, **settings).where("kept").select(F.col("place").alias(place))
-    return docs.withColumn(place, F.monotonically_increasing_id()).join(kept, place, "left_semi").drop(place)
+    rows = placed(docs, place)
+    drawn_rows = _sampled(rows.select(F.col(place).alias("place"), id, text), labels, id, text, **settings)
+    kept = drawn_rows.where("kept").select(F.col("place").alias(place))
+    return rows.join(kept, place, "left_semi").drop(place)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewire.llm.components import connected_components
-from pricewire.llm.storage import free_name, saved
+from pricewire.llm.storage import free_name, placed, saved
 
 #: Fingerprints under one posting that are still compared by a join; longer lists are compared in blocks.
 SHORT_LIST = 64
@@ -167,13 +167,12 @@ def near_duplicate_groups(
 def one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text", **limits: int) -> DataFrame:
     """Keep one document of each near-duplicate group: that with the smallest id.
 
-    ``docs`` must be a stored table, whose rows come in the same partitions
-    each time it is read: rows are told apart by their place, so that of rows
+    Rows are told apart by their place in the stored table, so that of rows
     repeating an id just one stays.
     """
     place = free_name(docs, "place")
-    placed = docs.withColumn(place, F.monotonically_increasing_id())
+    rows = placed(docs, place)
     ranked = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"), F.col(place).alias("place"))
-    groups = near_duplicate_groups(placed.select(ranked.alias("key"), text), "key", text, **limits)
+    groups = near_duplicate_groups(rows.select(ranked.alias("key"), text), "key", text, **limits)
     kept = groups.where(F.col("key") == F.col("component_id")).select(F.col("key.place").alias(place))
-    return placed.join(kept, place, "left_semi").drop(place)
+    return rows.join(kept, place, "left_semi").drop(place)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewire.llm.storage import free_name, saved
+from pricewire.llm.storage import free_name, placed, saved
 
 #: Slices that each source's key range is cut into; only the slice where a target ends is ever sorted.
 SLICES = 4096
@@ -159,11 +159,11 @@ def mixed_documents(
 ) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of ``docs``.
 
-    ``docs`` must be a stored table: its rows are told apart by their place.
+    Rows are told apart by their place in the stored table.
     """
     place, times, copy = free_name(docs, "place"), free_name(docs, "times"), free_name(docs, "copy")
-    placed = docs.withColumn(place, F.monotonically_increasing_id())
-    decided = _decided(placed, F.col(place), weights, share, most, id, text, source, quality, seed)
+    rows = placed(docs, place)
+    decided = _decided(rows, F.col(place), weights, share, most, id, text, source, quality, seed)
     taken = decided.where("copies > 0").select(F.col("place").alias(place), F.col("copies").alias(times))
     repeats = F.explode(F.array_repeat(F.lit(0), F.col(times)))
-    return placed.join(taken, place).withColumn(copy, repeats).drop(place, times, copy)
+    return rows.join(taken, place).withColumn(copy, repeats).drop(place, times, copy)

@@ -6,7 +6,9 @@ import tempfile
 import uuid
 
 from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +34,19 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def placed(rows: DataFrame, name: str) -> DataFrame:
+    """Add a column that tells rows apart and is the same each time they are read.
+
+    In a stored table it is the row's file and number there, however Spark
+    splits the files.  Other rows are numbered and stored once.
+    """
+    file, row = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    try:
+        return rows.withColumn(name, F.struct(file, row))
+    except AnalysisException:
+        return saved(rows.withColumn(name, F.struct(F.monotonically_increasing_id().alias("row"))))
+
+
 def new_folder(spark: SparkSession, kind: str) -> str:
     """A folder URI under the shared folder that no other run uses."""
     return f"{shared_folder(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"

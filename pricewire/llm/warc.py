@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewire.llm.storage import new_folder, open_store, saved
+from pricewire.llm.storage import free_name, new_folder, open_store, placed, saved
 
 BLOCK = 1 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -86,12 +86,12 @@ def typed_pages(pages: DataFrame, id: str, url: str, html: str, least_bytes: int
 
     Of pages with equal payloads of at least ``least_bytes``, that with the
     largest id is a response and the others revisit it; of rows that repeat
-    this id, one is the response.  ``pages`` must be a stored table, whose
-    rows keep their place when it is read again.
+    this id, one is the response.
     """
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
-    rows = pages.select(
-        F.monotonically_increasing_id().alias("place"),
+    place = free_name(pages, "place")
+    rows = placed(pages, place).select(
+        F.col(place).alias("place"),
         F.col(id).alias("id"),
         F.col(url).alias("url"),
         payload.alias("payload"),
@@ -107,7 +107,7 @@ def typed_pages(pages: DataFrame, id: str, url: str, html: str, least_bytes: int
     # Only pages that share a payload take part in the join; a payload held by many is spread by place.
     spread = F.explode(F.sequence(F.lit(0), F.lit(15))).alias("part")
     revisits = (
-        rows.select("place", "digest", "bytes", F.pmod("place", F.lit(16)).cast("int").alias("part"))
+        rows.select("place", "digest", "bytes", F.pmod(F.xxhash64("place"), F.lit(16)).cast("int").alias("part"))
         .where(F.col("bytes") >= least_bytes)
         .join(shared.select("digest", "first", spread), ["digest", "part"])
         .where(F.col("place") != F.col("first.place"))
