@@ -5,16 +5,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewire.llm import (
     chunk_encoding,
     cross_entropy,
     importance,
+    language_id,
     licenses,
     near_duplicates,
     nearest,
     quality_rules,
     source_mix,
+    target_resampling,
     token_files,
     warc,
 )
@@ -78,3 +81,19 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     rated = quality_rules.with_quality(_table(spark, folder, "documents"))
     return rated.select("doc_id", "quality.*").drop("cleaned")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight against the benchmark texts, and its rank among those drawn."""
+    return target_resampling.resampled(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of those whose language is known.
+
+    ``held_out`` marks the last third, by the id's checksum, on which the result can be judged.
+    """
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    docs = _table(spark, folder, "documents")
+    found = language_id.languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "shares")
