@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pricewire.functions.columns import published_day
 from pricewire.functions.sentiment import build_scorer
-from pricewire.operators import bars, corpus, news, quotes, responses, timeseries
+from pricewire.operators import bars, candidates, companions, corpus, news, quotes, reliability, responses, returns, timeseries
 from pricewire.operators.sizing import spread
 from pricewire.plans import forecast, model_data, refresh
 from pricewire.plans.inputs import RunParams, default_params
@@ -105,6 +105,13 @@ def page_fetch_report(spark, folder):
     return quotes.page_fetch_report(_t(spark, folder, "quote_pages"))
 
 
+def total_return_history(spark, folder):
+    """Total returns of every symbol over all stored pages; the parsed dividends are kept as a table."""
+    days = _stored(returns.closes_and_dividends(_t(spark, folder, "quote_pages")), "closes_and_dividends")
+    _stored(days.where("dividend is not null").select("symbol", "date", "dividend"), "dividends")
+    return returns.total_returns(days)
+
+
 # Bar feed ------------------------------------------------------------------
 
 def _panel(spark, folder):
@@ -164,6 +171,10 @@ def naive_forecast_errors(spark, folder, test_size=0.2):
     return timeseries.naive_forecast_errors(_panel(spark, folder), test_size)
 
 
+def companion_instruments(spark, folder):
+    return companions.companion_instruments(_panel(spark, folder), _t(spark, folder, "instruments"))
+
+
 # Search responses ----------------------------------------------------------
 
 def news_response_ingest(spark, folder):
@@ -287,6 +298,16 @@ def sentiment_close_correlation(spark, folder, k=100, lo=None, hi=None, language
     return timeseries.sentiment_close_correlation(corpus_daily_summary(spark, folder, k, lo, hi, language), _panel(spark, folder))
 
 
+def watch_list_candidates(spark, folder):
+    return candidates.watch_list_candidates(
+        _t(spark, folder, "news_articles"), _t(spark, folder, "watch_keywords"), _panel(spark, folder)
+    )
+
+
+def source_reliability(spark, folder):
+    return reliability.source_reliability(_t(spark, folder, "news_articles"), _t(spark, folder, "article_updates"))
+
+
 # Feature table and models --------------------------------------------------
 
 def _model_inputs(spark, folder, **kw):

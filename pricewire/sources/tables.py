@@ -15,6 +15,7 @@ TABLES = (
     "quote_pages",
     "news_responses",
     "news_articles",
+    "article_updates",
     "lexicon",
     "word_rules",
     "watch_keywords",
