@@ -22,7 +22,7 @@ from pricewire.functions.columns import published_day
 from pricewire.functions.sentiment import build_scorer
 from pricewire.operators import bars, candidates, companions, corpus, news, quotes, reliability, responses, returns, timeseries
 from pricewire.operators.sizing import spread
-from pricewire.plans import forecast, model_data, refresh
+from pricewire.plans import backtest, forecast, model_data, refresh
 from pricewire.plans.inputs import RunParams, default_params
 from pricewire.session import work_path
 from pricewire.sources import storage
@@ -421,3 +421,12 @@ def per_symbol_forecast_report(spark, folder, test_size=0.2):
 
 def pooled_symbol_model(spark, folder, test_size=0.2):
     return forecast.pooled_symbol_model(multi_symbol_model_data(spark, folder), test_size)
+
+
+def news_value_backtest(spark, folder):
+    """Errors of price models with and without news on every half-year; each case's predictions are kept as a table."""
+    cases = backtest.forecast_cases(_panel(spark, folder), keyword_day_matrix(spark, folder))
+    path = work_path(spark, "runs", f"news-value-{uuid.uuid4().hex}")
+    backtest.write_cases(cases, path)
+    cases = storage.read_table(spark, path, cases.schema)
+    return backtest.news_value(cases, _stored(backtest.tested_cases(cases), "news_value_predictions"))
