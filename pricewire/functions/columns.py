@@ -6,23 +6,44 @@ code generation and never move rows to Python.
 
 from __future__ import annotations
 
+import json
+from functools import cache
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space, no-break space included.
 WS = r"(?U)\s+"
 
-# Entities decoded in quote page cells: name and replacement text.
-HTML_ENTITIES = [
-    ("&nbsp;", " "),
-    ("&#160;", " "),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&amp;", "&"),
-]
+ENTITY = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+
+
+@cache
+def _named_entities() -> str:
+    """Every named character reference of HTML and its text, as JSON."""
+    return json.dumps({f"&{name}": text for name, text in html5.items() if name.endswith(";")})
+
+
+def _entity_text(entity: Column) -> Column:
+    """What one character reference stands for; one that stands for nothing stays as it is."""
+    hexadecimal = F.lower(F.substring(entity, 3, 1)) == "x"
+    digits = F.regexp_extract(entity, "^&#[xX]?(.*);$", 1)
+    code = F.when(hexadecimal, F.conv(digits, 16, 10)).otherwise(digits).try_cast("bigint")
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    numbered = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    named = F.try_element_at(F.from_json(F.lit(_named_entities()), "map<string,string>"), entity)
+    return F.coalesce(F.when(F.substring(entity, 2, 1) == "#", numbered).otherwise(named), entity)
+
+
+def decode_entities(c: Column) -> Column:
+    """Replace named and numeric character references by their text, each once."""
+    found = F.array_distinct(F.regexp_extract_all(c, F.lit(ENTITY), F.lit(0)))
+    pairs = F.transform(found, lambda e: F.struct(e.alias("entity"), _entity_text(e).alias("text")))
+    # An ampersand is put back last: what it completes was not a reference in the source.
+    last_first = F.array_sort(F.transform(pairs, lambda p: F.struct((p["text"] == "&").alias("last"), p["entity"], p["text"])))
+    decoded = F.aggregate(last_first, c, lambda text, p: F.replace(text, p["entity"], p["text"]))
+    return F.when(F.contains(c, F.lit("&")), decoded).otherwise(c)
 
 
 def nan_to_null(c) -> Column:
@@ -33,11 +54,8 @@ def nan_to_null(c) -> Column:
 
 def clean_text(c: Column) -> Column:
     """Remove tags, decode entities, collapse white space and trim."""
-    out = F.regexp_replace(c, r"<[^>]*>", "")
-    for entity, text in HTML_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(text))
-    out = F.regexp_replace(out, WS, " ")
-    return F.trim(out)
+    out = decode_entities(F.regexp_replace(c, r"<[^>]*>", ""))
+    return F.trim(F.regexp_replace(out, WS, " "))
 
 
 def quote_date(c: Column) -> Column:
@@ -96,8 +114,3 @@ def epoch_day_seconds(d: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
-
-
-def report_round(c: Column, digits: int = 2) -> Column:
-    """Round half away from zero for display in reports."""
-    return F.round(c, digits)

@@ -24,7 +24,7 @@ from pricewire.operators import bars, candidates, companions, corpus, news, quot
 from pricewire.operators.sizing import spread
 from pricewire.plans import backtest, forecast, model_data, refresh
 from pricewire.plans.inputs import RunParams, default_params
-from pricewire.session import work_path
+from pricewire.session import computed_once, work_path
 from pricewire.sources import storage
 from pricewire.sources.tables import load
 
@@ -77,9 +77,9 @@ def quote_table_cells(spark, folder):
 
 def stock_history_ingest(spark, folder, as_of=None, days=30):
     p = run_params(spark, folder, as_of=as_of)
-    q, rej = quotes.stock_history(_t(spark, folder, "quote_pages"), p.as_of, days)
-    _stored(rej, "quote_rejects")
-    return _stored(q, "quotes")
+    rows = computed_once(quotes.classify_ohlcv(quotes.dated_rows(_t(spark, folder, "quote_pages"), p.as_of, days)))
+    _stored(quotes.rejected_rows(rows), "quote_rejects")
+    return _stored(quotes.stock_quotes(rows), "quotes")
 
 
 def quote_rejects(spark, folder, as_of=None, days=30):
@@ -178,7 +178,9 @@ def companion_instruments(spark, folder):
 # Search responses ----------------------------------------------------------
 
 def news_response_ingest(spark, folder):
-    resp = _t(spark, folder, "news_responses")
+    # Bodies that were read are not needed any more once their articles are.
+    opened = responses.readable(_t(spark, folder, "news_responses"))
+    resp = computed_once(opened.withColumn("body", F.when(~F.col("ok"), F.col("body"))))
     _stored(responses.unreadable_responses(resp), "response_quarantine")
     _stored(responses.news_fetch_failures(resp), "news_fetch_failures")
     return responses.news_response_ingest(resp)
@@ -239,7 +241,7 @@ def text_sentiment(spark, folder):
 
 def corpus_daily_summary(spark, folder, k=100, lo=None, hi=None, language="en"):
     arts = _t(spark, folder, "news_articles")
-    selection = news_corpus_selection(spark, folder, k, lo, hi, language)
+    selection = computed_once(news_corpus_selection(spark, folder, k, lo, hi, language))
     picked = arts.join(selection.select("article_id").distinct(), "article_id", "left_semi")
     return news.corpus_daily_summary(selection, news.text_sentiment(picked, _scorer(spark, folder)))
 
@@ -274,7 +276,7 @@ def approx_keyword_day_articles(spark, folder):
 
 def approx_sentiment_quantiles(spark, folder):
     arts = _t(spark, folder, "news_articles")
-    matches = _corpus_matches(spark, folder)
+    matches = computed_once(_corpus_matches(spark, folder))
     picked = arts.join(matches.select("article_id").distinct(), "article_id", "left_semi")
     return news.approx_sentiment_quantiles(matches, news.text_sentiment(picked, _scorer(spark, folder)))
 
@@ -284,7 +286,7 @@ def late_news_arrivals(spark, folder, delay_days=2):
 
 
 def article_asof_close(spark, folder, lo=None, hi=None, language="en", symbols=None):
-    matches = keyword_matches(spark, folder, lo, hi, language).persist()
+    matches = computed_once(keyword_matches(spark, folder, lo, hi, language))
     return timeseries.article_asof_close(matches, _panel(spark, folder), symbols)
 
 
@@ -295,7 +297,9 @@ def keyword_event_moves(spark, folder):
 
 
 def sentiment_close_correlation(spark, folder, k=100, lo=None, hi=None, language="en"):
-    return timeseries.sentiment_close_correlation(corpus_daily_summary(spark, folder, k, lo, hi, language), _panel(spark, folder))
+    return timeseries.sentiment_close_correlation(
+        computed_once(corpus_daily_summary(spark, folder, k, lo, hi, language)), _panel(spark, folder)
+    )
 
 
 def watch_list_candidates(spark, folder):
@@ -410,7 +414,7 @@ def daily_forecast_run(spark, folder, **kw):
 
 
 def multi_symbol_model_data(spark, folder):
-    matrix = keyword_day_matrix(spark, folder).persist()
+    matrix = computed_once(keyword_day_matrix(spark, folder))
     return model_data.multi_symbol_model_data(_panel(spark, folder), matrix)
 
 

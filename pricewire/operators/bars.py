@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewire.functions.columns import epoch_day_seconds, nan_to_null, utc_date
-from pricewire.operators.sizing import broadcast_if_small
 
 BAR_COLUMNS = ["open", "high", "low", "close", "volume", "received_at"]
 
@@ -106,7 +105,7 @@ def missing_bar_days(bars: DataFrame, instruments: DataFrame) -> DataFrame:
         F.least(F.coalesce("delisted_on", "last_day"), "last_day").alias("hi"),
     )
     expected = listed.join(
-        broadcast_if_small(ex_days),
+        ex_days,
         (listed["exchange"] == ex_days["exchange"]) & ex_days["day"].between(listed["lo"], listed["hi"]),
     ).select("symbol", listed["exchange"], "day")
     return expected.join(

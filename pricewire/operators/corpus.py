@@ -1,26 +1,20 @@
 """The crawled article corpus: windows, keyword matching and selection.
 
-Matching is done inside each article row.  The watch list is small and is
-counted, then turned into a map literal from a keyword's first token to the
-keywords starting with it; each article's token array is searched for those
-first tokens and the rest of a multi-word keyword is compared in place.  So
-matching needs no cross join, no explode of full texts and no shuffle; only
-its (article, keyword, hits) output moves on.
+Matching is a join, so a watch list may hold any number of keywords.  Every
+keyword is found by its rarest word: each word of an article meets only the
+keywords that it stands for, and the words around it are then compared with
+the rest of the phrase.  A word carries no more of its text than the longest
+keyword needs, so article texts are never shuffled whole.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import json
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricewire.functions.columns import published_day, trim_ws
 from pricewire.functions.text import nfc, normalize_keyword, word_tokens
 
-MAX_WATCH_KEYWORDS = 100_000
 DEFAULT_KEYWORDS = ("war", "election", "disaster")
 
 
@@ -34,13 +28,6 @@ def published_days(articles: DataFrame) -> DataFrame:
     return articles_with_day(articles).dropDuplicates(["article_id"])
 
 
-def default_window(as_of, days: int = 30) -> tuple[_dt.date, _dt.date]:
-    from pricewire.session import to_utc
-
-    hi = to_utc(as_of).date()
-    return hi - _dt.timedelta(days=days), hi
-
-
 def _published_between(articles: DataFrame, lo, hi, language: str) -> DataFrame:
     return (
         articles_with_day(articles, "lang", "title", "description")
@@ -67,97 +54,56 @@ def watch_list_normalization(watch: DataFrame) -> DataFrame:
     )
 
 
-def keyword_list(watch: DataFrame, language: str = "en", keywords=None) -> list[tuple[str, list[str]]]:
-    """Normalized keywords of a language with their word tokens (driver side).
+def keyword_table(watch: DataFrame, language: str | None = "en") -> DataFrame:
+    """Normalized keywords of a language (of all, if null) as matching needs them.
 
-    The watch list is bounded by ``MAX_WATCH_KEYWORDS``; at most one row past
-    the bound reaches the driver.
+    Returns ``keyword, words, rarest, at``: its words, the one it is looked up
+    by, and where that stands among them.  That is the word which the fewest
+    keywords share, and of several the longest.
     """
-    if keywords is not None:
-        src = watch.sparkSession.createDataFrame([(k,) for k in keywords], "keyword string")
-    else:
-        src = watch.where(F.col("lang") == language).select("keyword")
-    norm = src.select(normalize_keyword(F.col("keyword")).alias("keyword")).where(F.col("keyword") != "").distinct()
-    rows = norm.select("keyword", word_tokens(F.col("keyword")).alias("toks")).limit(MAX_WATCH_KEYWORDS + 1).collect()
-    if len(rows) > MAX_WATCH_KEYWORDS:
-        raise ValueError(f"watch list exceeds {MAX_WATCH_KEYWORDS} keywords")
-    return sorted((r["keyword"], list(r["toks"])) for r in rows if r["toks"])
-
-
-def _matcher(kws: list[tuple[str, list[str]]]):
-    # First token -> keywords starting with it, as one JSON literal that the
-    # optimizer folds into a map constant.
-    by_first: dict[str, list[dict]] = {}
-    for k, toks in kws:
-        by_first.setdefault(toks[0], []).append({"keyword": k, "toks": toks})
-    entry = T.StructType([T.StructField("keyword", T.StringType()), T.StructField("toks", T.ArrayType(T.StringType()))])
-    body = json.dumps(dict(sorted(by_first.items())))
-    return F.from_json(F.lit(body), T.MapType(T.StringType(), T.ArrayType(entry)))
-
-
-def _occurrences(tokens: Column, kmap: Column, width: int) -> Column:
-    """Keyword names, once per occurrence, found in a token array.
-
-    The array is zipped once with its shifted copies into windows of
-    ``width`` consecutive tokens; each window is looked up by its first token
-    and compared with the keywords starting there.  The lambdas read only
-    their own window, so every token is visited once.
-    """
-    n = F.size(tokens)
-    windows = F.arrays_zip(*[F.slice(tokens, j + 1, F.greatest(n, F.lit(1))).alias(f"t{j}") for j in range(width)])
-
-    def found(z):
-        words = F.array(*[z[f"t{j}"] for j in range(width)])
-        cands = F.coalesce(F.try_element_at(kmap, z["t0"]), F.array().cast("array<struct<keyword:string,toks:array<string>>>"))
-        return F.transform(F.filter(cands, lambda k: F.slice(words, 1, F.size(k["toks"])) == k["toks"]), lambda k: k["keyword"])
-
-    return F.flatten(F.transform(windows, found))
-
+    of_language = watch if language is None else watch.where(F.col("lang") == language)
+    keywords = of_language.select(normalize_keyword(F.col("keyword")).alias("keyword")).distinct()
+    each = keywords.withColumn("words", word_tokens(F.col("keyword"))).select("*", F.posexplode("words").alias("at", "rarest"))
+    shared = F.count(F.lit(1)).over(Window.partitionBy("rarest"))
+    rank = F.struct(shared.alias("shared"), (-F.length("rarest")).alias("size"), "at")
+    picked = each.withColumn("rank", rank).groupBy("keyword", "words").agg(F.min_by(F.struct("rarest", "at"), "rank").alias("pick"))
+    return picked.select("keyword", "words", "pick.rarest", "pick.at")
 
-def _count_runs(sorted_names: Column) -> Column:
-    """(keyword, n) per run of equal names in a sorted array."""
-    empty = F.array().cast("array<struct<keyword:string,n:bigint>>")
 
-    def step(acc, h):
-        last = F.element_at(acc, -1)
-        same = (F.size(acc) > 0) & (last["keyword"] == h)
-        bumped = F.concat(F.slice(acc, 1, F.greatest(F.size(acc) - 1, F.lit(0))), F.array(F.struct(h.alias("keyword"), (last["n"] + 1).alias("n"))))
-        appended = F.concat(acc, F.array(F.struct(h.alias("keyword"), F.lit(1).cast("bigint").alias("n"))))
-        return F.when(same, bumped).otherwise(appended)
-
-    return F.aggregate(sorted_names, empty, step)
+def match_keywords(articles: DataFrame, keywords: DataFrame) -> DataFrame:
+    """(article_id, keyword, day, hits) for every keyword found as whole words
+    in the title or the description.
 
+    ``articles`` holds article_id, day, title and description, and
+    ``keywords`` comes from ``keyword_table``.  Rows that repeat an article
+    count once.
+    """
 
-def match_keywords(articles: DataFrame, kws: list[tuple[str, list[str]]]) -> DataFrame:
-    """(article_id, keyword, day, hits) for every keyword found as whole words
-    in the title or the description.  ``articles``: article_id, day, title,
-    description."""
-    kmap = _matcher(kws)
-    width = max([len(t) for _, t in kws] + [1])
-    texts = articles.select(
-        "article_id",
-        "day",
-        word_tokens(nfc(F.coalesce(F.col("title"), F.lit("")))).alias("tt"),
-        word_tokens(nfc(F.coalesce(F.col("description"), F.lit("")))).alias("dt"),
+    def tokens(name: str) -> Column:
+        return word_tokens(nfc(F.coalesce(F.col(name), F.lit(""))))
+
+    fields = F.array(tokens("title"), tokens("description"))
+    texts = articles.select("article_id", "day", F.posexplode(fields).alias("field", "tokens"))
+    longest = F.coalesce(keywords.agg(F.max(F.size("words"))).scalar(), F.lit(1))
+    texts = texts.withColumn("longest", longest)
+    words = texts.select("*", F.posexplode("tokens").alias("place", "rarest"))
+    # The words that a phrase through this one can cover, and where they start.
+    start = F.greatest(F.col("place") - F.col("longest") + 1, F.lit(0))
+    near = words.select(
+        "article_id", "day", "field", "place", "rarest", start.alias("start"),
+        F.slice("tokens", start + 1, 2 * F.col("longest") - 1).alias("near"),
     )
-    # No filter on empty hits: exploding an empty run list yields no rows, and
-    # a filter would be pushed below this projection and match every text twice.
-    found = texts.select(
-        "article_id", "day", F.concat(_occurrences(F.col("tt"), kmap, width), _occurrences(F.col("dt"), kmap, width)).alias("hits")
+    first = F.col("place") - F.col("at")
+    found = near.join(keywords, "rarest").where(first >= F.col("start"))
+    found = found.where(F.slice("near", first - F.col("start") + 1, F.size("words")) == F.col("words"))
+    return found.groupBy("article_id", "keyword").agg(
+        F.min("day").alias("day"), F.count_distinct("field", "place").alias("hits")
     )
-    per_kw = found.select("article_id", "day", F.explode(_count_runs(F.array_sort("hits"))).alias("m"))
-    return per_kw.select("article_id", F.col("m.keyword").alias("keyword"), "day", F.col("m.n").alias("hits"))
 
 
 def keyword_matches(articles: DataFrame, watch: DataFrame, lo, hi, language: str = "en") -> DataFrame:
     """Watched keywords found in each in-window article, with hit counts."""
-    found = match_keywords(_published_between(articles, lo, hi, language), keyword_list(watch, language))
-    return _once_per_article(found)
-
-
-def _once_per_article(matches: DataFrame) -> DataFrame:
-    # Copies of an article are dropped after matching: its few matches are shuffled, not its text.
-    return matches.dropDuplicates(["article_id", "keyword"])
+    return match_keywords(_published_between(articles, lo, hi, language), keyword_table(watch, language))
 
 
 def corpus_matches(articles: DataFrame, watch: DataFrame, language: str = "en") -> DataFrame:
@@ -166,7 +112,7 @@ def corpus_matches(articles: DataFrame, watch: DataFrame, language: str = "en")
     arts = articles_with_day(articles, "lang", "title", "description").where(
         (F.col("lang") == language) & F.col("day").isNotNull()
     )
-    return _once_per_article(match_keywords(arts, keyword_list(watch, language)))
+    return match_keywords(arts, keyword_table(watch, language))
 
 
 def news_corpus_selection(matches: DataFrame, k: int | None = 100) -> DataFrame:
@@ -206,9 +152,7 @@ def global_rank(df: DataFrame, key: str, order: list[Column], partitions: int |
     slices = pos.groupBy("_pid", key).agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select("_pid", key, "_first", "_off")
-    from pricewire.operators.sizing import broadcast_if_small
-
-    out = pos.join(broadcast_if_small(offsets), ["_pid", key])
+    out = pos.join(offsets, ["_pid", key])
     return out.withColumn("rank", F.col("_off") + F.col("_idx") - F.col("_first") + 1).drop("_pid", "_idx", "_first", "_off")
 
 

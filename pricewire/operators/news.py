@@ -15,7 +15,8 @@ from pricewire.functions.columns import published_day, trim_ws
 from pricewire.functions.sentiment import Scorer, score_texts
 from pricewire.functions.text import nfc, space_tokens
 from pricewire.operators.corpus import DEFAULT_KEYWORDS
-from pricewire.operators.sizing import broadcast_if_small, pairs
+from pricewire.operators.sizing import pairs
+from pricewire.session import computed_once
 
 MATRIX_KEYWORDS = DEFAULT_KEYWORDS
 
@@ -105,7 +106,7 @@ def corpus_daily_summary(selection: DataFrame, sentiment: DataFrame, keywords=No
     """Daily sentiment and counts per keyword over the selected articles."""
     ids = selection.select("article_id").distinct()
     scores = sentiment.join(ids, "article_id", "left_semi").select("article_id", "mean_score")
-    rows = selection.join(scores, "article_id", "left")
+    rows = computed_once(selection.join(scores, "article_id", "left"))
     return daily_keyword_summary(rows, "mean_score", keywords, "day")
 
 

@@ -169,29 +169,25 @@ def strict_means(df: DataFrame, value: str, sizes=(7, 14), keys=("symbol",), ord
     return out
 
 
-def stock_history(pages: DataFrame, as_of, days: int | None = 30) -> tuple[DataFrame, DataFrame]:
-    """Parse stock pages into (quotes, rejects).
-
-    quotes: symbol, date, open, high, low, close, volume, mean_7, mean_14 with
-    strict 7- and 14-row means.  rejects: page_id, row_pos, symbol, date, reason.
-    """
-    rows = classify_ohlcv(dated_rows(pages, as_of, days))
-    rejects = rows.where(F.col("reason").isNotNull()).select(
-        "page_id", "row_pos", "symbol", "date", "reason"
-    )
+def stock_quotes(rows: DataFrame) -> DataFrame:
+    """One quote per symbol and date from classified rows, with strict 7- and 14-row means of the close."""
     daily = one_per_day(ohlcv_quotes(rows), ["open", "high", "low", "close", "volume"]).drop("page_id")
-    quotes = strict_means(daily, "close").select(
+    return strict_means(daily, "close").select(
         "symbol", "date", "open", "high", "low", "close", "volume", "mean_7", "mean_14"
     )
-    return quotes, rejects
+
+
+def rejected_rows(rows: DataFrame) -> DataFrame:
+    """Classified rows that are no quotes, with the reason."""
+    return rows.where(F.col("reason").isNotNull()).select("page_id", "row_pos", "symbol", "date", "reason")
 
 
 def stock_history_ingest(pages: DataFrame, as_of, days: int = 30) -> DataFrame:
-    return stock_history(pages, as_of, days)[0]
+    return stock_quotes(classify_ohlcv(dated_rows(pages, as_of, days)))
 
 
 def quote_rejects(pages: DataFrame, as_of, days: int = 30) -> DataFrame:
-    return stock_history(pages, as_of, days)[1]
+    return rejected_rows(classify_ohlcv(dated_rows(pages, as_of, days)))
 
 
 def close_history_ingest(pages: DataFrame, as_of, days: int = 30) -> DataFrame:

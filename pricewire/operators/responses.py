@@ -26,11 +26,16 @@ def _articles(body: Column) -> Column:
 
 
 def readable(df: DataFrame) -> DataFrame:
-    """Add ``ok`` (status 200 with a JSON object body) and ``n_articles``."""
+    """Add ``ok`` (status 200 with a JSON object body), ``articles`` (the body's) and ``n_articles``.
+
+    Responses that have been through here are not parsed again, so several
+    reports can share one parsing.
+    """
+    if {"ok", "articles", "n_articles"} <= set(df.columns):
+        return df
     ok = (F.col("status") == 200) & _is_object(F.col("body"))
-    return df.withColumn("ok", ok).withColumn(
-        "n_articles", F.when(ok, F.coalesce(F.array_size(_articles(F.col("body"))), F.lit(0))).otherwise(0)
-    )
+    opened = df.withColumn("ok", ok).withColumn("articles", F.when(F.col("ok"), _articles(F.col("body"))))
+    return opened.withColumn("n_articles", F.coalesce(F.array_size("articles"), F.lit(0)))
 
 
 def _field(m: Column, name: str) -> Column:
@@ -40,11 +45,10 @@ def _field(m: Column, name: str) -> Column:
 
 def news_response_ingest(responses: DataFrame, with_url: bool = False) -> DataFrame:
     """One row per returned article under its (trimmed, lower-cased) keyword."""
-    ok = responses.where((F.col("status") == 200) & _is_object(F.col("body")))
-    flat = ok.select(
+    flat = readable(responses).where("ok").select(
         "response_id",
         norm_keyword(F.col("keyword")).alias("keyword"),
-        F.posexplode(_articles(F.col("body"))).alias("position", "a"),
+        F.posexplode("articles").alias("position", "a"),
     )
     cols = [
         "response_id",
@@ -63,7 +67,7 @@ def news_response_ingest(responses: DataFrame, with_url: bool = False) -> DataFr
 def unreadable_responses(responses: DataFrame) -> DataFrame:
     """Status-200 responses whose body is null or not a JSON object (quarantine)."""
     return (
-        responses.where((F.col("status") == 200) & ~_is_object(F.col("body")))
+        readable(responses).where((F.col("status") == 200) & ~F.col("ok"))
         .select("response_id", norm_keyword(F.col("keyword")).alias("keyword"), "requested_at", "body")
         .dropDuplicates(["response_id"])
     )

@@ -1,30 +1,10 @@
-"""Join sizing: broadcast a side only after counting it."""
+"""Spreading work evenly: grids built over many tasks, and scans with too few partitions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` is proven to hold at most ``max_rows`` rows.
-
-    The side is persisted while it is counted, so the join reuses the rows the
-    count computed; above the bound it is released and returned unchanged, and
-    the planner picks a shuffle join with adaptive execution splitting skewed
-    keys.
-    """
-    kept = df.persist()
-    n = kept.count()
-    if n <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
-
-
 def pairs(left: DataFrame, right: DataFrame, buckets: int | None = None) -> DataFrame:
     """Every combination of ``left`` and ``right`` rows, spread over buckets.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewire.operators.sizing import broadcast_if_small, pairs
+from pricewire.operators.sizing import pairs
 
 
 def _w(keys, order):
@@ -165,7 +165,7 @@ def article_asof_close(matches: DataFrame, panel: DataFrame, symbols: list[str]
     if symbols is not None:
         syms = syms.where(F.col("symbol").isin(list(symbols)))
     table = asof_closes(panel, matches.select("day").where(F.col("day").isNotNull()), syms)
-    per_day = broadcast_if_small(table)
+    per_day = table
     m = matches.select("article_id", "keyword", "day")
     return m.join(per_day, "day", "left").select("article_id", "keyword", "day", "symbol", "close_date", "close")
 
@@ -175,7 +175,7 @@ def sentiment_close_correlation(summary: DataFrame, panel: DataFrame) -> DataFra
     close's change to the next trading day."""
     s = summary.where(F.col("articles") >= 1).select("day", "keyword", "sentiment")
     change = next_change(panel, s.select("day")).where(F.col("change").isNotNull())
-    joined = s.join(broadcast_if_small(change), "day")
+    joined = s.join(change, "day")
     g = joined.groupBy("symbol", "keyword").agg(
         F.count(F.lit(1)).alias("n"),
         F.corr("sentiment", "change").alias("c"),
@@ -201,7 +201,7 @@ def keyword_event_moves(matches: DataFrame, panel: DataFrame) -> DataFrame:
     days = matches.where(F.col("day").isNotNull()).select("day", "keyword").distinct()
     moves = next_change(panel, days.select("day")).where(F.col("change").isNotNull() & (F.col("prev_close") != 0))
     moves = moves.select("symbol", "day", (F.col("change") / F.col("prev_close")).alias("move"))
-    joined = days.join(broadcast_if_small(moves), "day")
+    joined = days.join(moves, "day")
     return joined.groupBy("keyword", "symbol").agg(
         F.count(F.lit(1)).alias("event_days"),
         F.avg("move").alias("mean_move"),

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from pricewire.functions.sentiment import Scorer
 from pricewire.operators import corpus, news, quotes, responses
-from pricewire.operators.sizing import broadcast_if_small
 from pricewire.operators.timeseries import gap_fill, partial_rolling_means
-from pricewire.session import to_utc
+from pricewire.session import computed_once, to_utc
 
 NEWS_COLUMNS = [f"{k}_sentiment" for k in news.MATRIX_KEYWORDS] + [f"{k}_count" for k in news.MATRIX_KEYWORDS]
 MODEL_COLUMNS = ["date", "amzn_close", "gold_close", "amzn_7_day_avg", "amzn_14_day_avg"] + NEWS_COLUMNS
@@ -45,7 +44,7 @@ def corpus_news_matrix(articles: DataFrame, watch: DataFrame, scorer: Scorer, lo
     News days are the days with any selected article, so a day whose articles
     all fall under other watched keywords still gets a row (with zeros)."""
     matches = corpus.keyword_matches(articles, watch, lo, hi, "en")
-    selection = corpus.news_corpus_selection(matches, k).persist()
+    selection = computed_once(corpus.news_corpus_selection(matches, k))
     ids = selection.select("article_id").distinct()
     picked = articles.join(ids, "article_id", "left_semi")
     sentiment = news.text_sentiment(picked, scorer)
@@ -177,5 +176,5 @@ def multi_symbol_model_data(panel: DataFrame, matrix: DataFrame) -> DataFrame:
     cal = own.unionByName(extra).groupBy("symbol", "date").agg(F.max("close").alias("close"))
     filled = gap_fill(cal, "close", ("symbol",), "date", "_ff", "close_filled")
     rolled = partial_rolling_means(filled, "close_filled", (7, 14), ("symbol",), "date")
-    out = rolled.join(broadcast_if_small(matrix), "date", "left")
+    out = rolled.join(matrix, "date", "left")
     return out.select("symbol", "date", "close_filled", "mean_7", "mean_14", *NEWS_COLUMNS)

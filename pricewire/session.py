@@ -7,7 +7,7 @@ import datetime as _dt
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _UTC = _dt.timezone.utc
 
@@ -15,19 +15,24 @@ _UTC = _dt.timezone.utc
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a folder every executor can reach; it is read from the
-    session.  Only when the setting is absent (a local test session) does this
-    create a private folder and record it in the session, so later calls and
-    ``DataFrame.checkpoint`` agree.
+    Only a local session, where one machine holds driver and executors, may
+    leave it unset; it then gets a private folder, recorded in the session so
+    that later calls and ``DataFrame.checkpoint`` agree.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="pricewire-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="pricewire-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    spark.sparkContext.setCheckpointDir(configured)
+    return configured
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The rows, computed now and kept in the shared folder, for results that several outputs are derived from."""
+    checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -46,15 +51,6 @@ def to_utc(ts) -> _dt.datetime:
     return ts.astimezone(_UTC)
 
 
-def to_date(d) -> _dt.date:
-    """Read a date argument (date, datetime or ISO text)."""
-    if isinstance(d, _dt.datetime):
-        return to_utc(d).date()
-    if isinstance(d, _dt.date):
-        return d
-    return _dt.date.fromisoformat(str(d)[:10])
-
-
 def lookback_first_day(as_of, days: int) -> _dt.date:
     """First date kept by a look-back of ``days`` ending at ``as_of``.
 

@@ -29,7 +29,3 @@ def table_path(folder: str, name: str) -> str:
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one stored table by name."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def load_all(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: load(spark, folder, name) for name in TABLES}

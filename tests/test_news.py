@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+import random
 import unicodedata
+from collections import Counter
 
 import regex
 
@@ -58,7 +60,7 @@ def brute_matches(arts, kws):
 def test_keyword_matches_brute_force(spark, sf001):
     arts = jobs.article_window(spark, sf001).collect()
     watch = jobs._t(spark, sf001, "watch_keywords")
-    kws = [k for k, _ in corpus.keyword_list(watch, "en")]
+    kws = [r["keyword"] for r in corpus.keyword_table(watch, "en").collect()]
     got = {(r["article_id"], r["keyword"]): r["hits"] for r in jobs.keyword_matches(spark, sf001).collect()}
     assert got == brute_matches(arts, kws)
     assert got
@@ -70,9 +72,32 @@ def test_keyword_forms(spark):
         [(1, dt.date(2024, 3, 1), "WAR-torn town's war's end", "wars"), (2, dt.date(2024, 3, 1), "Coup d’état", "coup d'état"), (3, dt.date(2024, 3, 1), None, "rate  cut rate cut")],
         "article_id bigint, day date, title string, description string",
     )
-    kws = [("war", ["war"]), ("coup d'état", ["coup", "d", "état"]), ("rate cut", ["rate", "cut"])]
+    watch = spark.createDataFrame([(k, "en") for k in ("war", " Coup  d'état", "rate cut", "RATE CUT", "town s war s end", "...")], "keyword string, lang string")
+    kws = corpus.keyword_table(watch)
     got = {(r["article_id"], r["keyword"]): r["hits"] for r in corpus.match_keywords(arts, kws).collect()}
-    assert got == {(1, "war"): 2, (2, "coup d'état"): 2, (3, "rate cut"): 2}
+    assert got == {(1, "war"): 2, (1, "town s war s end"): 1, (2, "coup d'état"): 2, (3, "rate cut"): 2}
+
+
+def test_any_number_of_keywords(spark):
+    """Phrases of a long made-up watch list, joined with and without a broadcast, equal searching the text for each."""
+    pick = random.Random(4)
+    words = [f"w{i}" for i in range(60)]
+    phrases = sorted({" ".join(pick.choices(words, k=pick.randrange(1, 5))) for _ in range(30_000)})
+    texts = {i: [" ".join(pick.choices(words, k=pick.randrange(30))) for _ in range(2)] for i in range(60)}
+    rows = [(i, dt.date(2024, 3, 1), *t) for i, t in texts.items()]
+    arts = spark.createDataFrame(rows + rows[:9], "article_id bigint, day date, title string, description string")
+    watch = spark.createDataFrame([(p, "en") for p in phrases], "keyword string, lang string")
+    want, known = Counter(), set(phrases)
+    for i, fields in texts.items():
+        for tokens in map(str.split, fields):
+            runs = (" ".join(tokens[a : a + n]) for n in range(1, 5) for a in range(len(tokens) - n + 1))
+            want.update((i, r) for r in runs if r in known)
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for limit in (kept, "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        got = {(r["article_id"], r["keyword"]): r["hits"] for r in corpus.match_keywords(arts, corpus.keyword_table(watch)).collect()}
+        assert got == want
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
 
 
 def test_summary_and_matrix_keep_every_keyword(spark):

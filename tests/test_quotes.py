@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from pricewire.functions.columns import clean_text
 from pricewire.operators import quotes
+from pricewire.plans.inputs import default_params
 
 HEAD = "<tr><th>Date</th><th>Open</th><th>High</th><th>Low</th><th>Close</th><th>Adj Close</th><th>Volume</th></tr>"
 
@@ -45,7 +49,7 @@ def test_stock_ingest_rules(spark):
     )
     older = page(row("Mar 28, 2024", "1", "1", "1", "7", "7", "1"))
     df = pages_df(spark, [(5, "AAA", "u", NOW, 200, html), (3, "AAA", "u", NOW, 200, older)])
-    q, rej = quotes.stock_history(df, AS_OF, 30)
+    q, rej = quotes.stock_history_ingest(df, AS_OF, 30), quotes.quote_rejects(df, AS_OF, 30)
     got = {r["date"]: r for r in q.collect()}
     assert set(got) == {dt.date(2024, 3, 28), dt.date(2024, 3, 26)}
     assert got[dt.date(2024, 3, 28)]["close"] == 11.0
@@ -73,3 +77,20 @@ def test_conflicts_and_fetch_report(spark):
     assert [(r["n_pages"], r["min_close"], r["max_close"]) for r in c] == [(2, 1.5, 1.6)]
     rep = quotes.page_fetch_report(df).collect()[0]
     assert (rep["pages"], rep["failed"], rep["no_table"], rep["quotes"]) == (4, 1, 1, 1)
+
+
+def test_character_references_are_decoded_once(spark):
+    texts = {
+        "it&#8217;s &euro;5&nbsp;&amp;&#x41;": "it’s €5 &A", "&amp;lt; &lt;b&gt;": "&lt; <b>", "&nosuch; &#0; & &;": "&nosuch; &#0; & &;",
+        "&#38;gt;&gt;&#128512;": "&gt;>😀", "&Eacute;t&eacute;": "Été", "plain": "plain", "": "",
+    }
+    rows = spark.createDataFrame([(t,) for t in texts] + [(None,)], "c string")
+    got = {r[0]: r[1] for r in rows.select("c", clean_text(F.col("c"))).collect()}
+    assert got == texts | {None: None}
+
+
+def test_default_instruments_are_of_their_own_kind(spark):
+    pages = spark.createDataFrame([("G=F", 200, dt.datetime(2024, 3, 1, 12))] * 3, "symbol string, http_status int, fetched_at timestamp")
+    listed = spark.createDataFrame([("B", "stock"), ("A", "stock"), ("G=F", "commodity"), ("^I", "index")], "symbol string, kind string")
+    p = default_params(pages, listed)
+    assert (p.stock, p.gold, p.as_of.date()) == ("A", "G=F", dt.date(2024, 3, 2))
