@@ -40,8 +40,8 @@ def _row_cells(rows: Column) -> Column:
     )
 
 
-def ok_pages(pages: DataFrame) -> DataFrame:
-    """Status-200 pages with the array of their history table rows' cells."""
+def ok_pages(pages: DataFrame, *kept: str) -> DataFrame:
+    """Status-200 pages with the array of their history table rows' cells, and the columns named in ``kept``."""
     table = F.regexp_extract(F.col("html"), HISTORY_TABLE, 1)
     return (
         pages.where(F.col("http_status") == 200)
@@ -49,6 +49,7 @@ def ok_pages(pages: DataFrame) -> DataFrame:
         .select(
             "page_id",
             "symbol",
+            *kept,
             _row_cells(F.regexp_extract_all(table, F.lit(TABLE_ROW), F.lit(1))).alias("rows"),
         )
     )
@@ -65,14 +66,15 @@ def quote_table_cells(pages: DataFrame) -> DataFrame:
     ).select("page_id", F.col("row_pos").cast("int"), "cells")
 
 
-def dated_rows(pages: DataFrame, as_of=None, days: int | None = 30) -> DataFrame:
+def dated_rows(pages: DataFrame, as_of=None, days: int | None = 30, *kept: str) -> DataFrame:
     """History rows with a valid cell-0 date, after the look-back and stop rules.
 
     Within a page, in row order, the first dated row older than the cutoff
     ends the page, as a scan that stops early would.  With ``days=None`` there
-    is no look-back and no stop.  Columns: page_id, symbol, row_pos, date, cells.
+    is no look-back and no stop.  Columns: page_id, symbol, those of the page
+    named in ``kept``, row_pos, date, cells.
     """
-    base = ok_pages(pages).withColumn(
+    base = ok_pages(pages, *kept).withColumn(
         "dates", F.transform("rows", lambda cs: quote_date(F.get(cs, 0)))
     )
     if days is not None and as_of is not None:
@@ -85,17 +87,19 @@ def dated_rows(pages: DataFrame, as_of=None, days: int | None = 30) -> DataFrame
     exploded = base.select(
         "page_id",
         "symbol",
+        *kept,
         "stop",
         F.posexplode(F.arrays_zip(F.col("rows").alias("cells"), F.col("dates").alias("date"))).alias(
             "row_pos", "r"
         ),
     )
-    kept = exploded.where(F.col("r.date").isNotNull()).where(
+    dated = exploded.where(F.col("r.date").isNotNull()).where(
         (F.col("stop") == 0) | (F.col("row_pos") < F.col("stop") - 1)
     )
-    return kept.select(
+    return dated.select(
         "page_id",
         "symbol",
+        *kept,
         F.col("row_pos").cast("int"),
         F.col("r.date").alias("date"),
         F.col("r.cells").alias("cells"),

@@ -64,15 +64,19 @@ def align(stock: DataFrame, gold: DataFrame, matrix: DataFrame) -> DataFrame:
     return stock.join(gold, "date", "full").join(matrix, "date", "full")
 
 
-def fill_and_roll(combined: DataFrame) -> DataFrame:
+def fill_and_roll(combined: DataFrame, table: str | None = None) -> DataFrame:
     """Fill both closes (forward, then leading from the first) and add the
-    partial 7- and 14-row means of the filled stock close."""
-    one = combined.withColumn("_series", F.lit(0))
-    keys = ("_series",)
+    partial 7- and 14-row means of the filled stock close.
+
+    With ``table``, every value of that column is a feature table of its own.
+    """
+    one = combined if table else combined.withColumn("_series", F.lit(0))
+    keys = (table or "_series",)
     out = gap_fill(one, "amzn_close", keys, "date", "_af", "amzn_close")
     out = gap_fill(out, "gold_close", keys, "date", "_gf", "gold_close")
     out = partial_rolling_means(out, "amzn_close", (7, 14), keys, "date", prefix="_m")
     return out.select(
+        *([table] if table else []),
         "date",
         "amzn_close",
         "gold_close",

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from pricewire.functions.sentiment import Scorer
 from pricewire.operators import quotes
-from pricewire.plans import model_data
-from pricewire.session import to_utc
+from pricewire.plans import model_data, observations
+from pricewire.session import lookback_first_day
 from pricewire.sources import storage
 from pricewire.streaming.batchlog import compact, read_log, unchanged, write_batch
 
@@ -75,13 +75,14 @@ def made_of(pages, resp, scorer: Scorer, stock: str, gold: str, as_of, days: int
 
 
 def refresh_model_data(pages, resp, scorer: Scorer, stock: str, gold: str, as_of, root: str, days: int = 30) -> bool:
-    """Rebuild model_data from everything stored so far and replace the stored
-    table in one step, recording which inputs it reflects.
-
-    The stored table is the newest committed ``version=N`` folder, so a stop
-    during a refresh leaves the previous version whole.  When the recorded
-    inputs and parameters equal the current ones nothing is written.  Returns True when a new
-    version was written.
+    """Bring the stored feature table up to date with everything stored so far.
+
+    Pages are parsed and articles scored the first time they are seen; what
+    they hold is kept beside the table, and the table is built from that.  It
+    is replaced in one step: the stored table is the newest committed
+    ``version=N`` folder, so a stop during a refresh leaves the previous one
+    whole.  When the recorded inputs and parameters equal the current ones
+    nothing is written.  Returns True when a new version was written.
     """
     spark = pages.sparkSession
     inputs = made_of(pages, resp, scorer, stock, gold, as_of, days)
@@ -90,8 +91,12 @@ def refresh_model_data(pages, resp, scorer: Scorer, stock: str, gold: str, as_of
         last = storage.read_table(spark, f"{root}/inputs/version={versions[-1]}").first()[0]
         if last == inputs and storage.committed_versions(spark, f"{root}/table"):
             return False
-    md = model_data.model_data_build(pages, resp, scorer, stock, gold, as_of, days)
-    storage.write_version(md, f"{root}/table")
+    known = f"{root}/known-{hashlib.sha256(json.dumps([stock, gold, scorer.digest]).encode()).hexdigest()[:16]}"
+    prices, measures = observations.known_so_far(pages, resp, scorer, stock, gold, known)
+    first, (lo, hi) = lookback_first_day(as_of, days), model_data.news_window(as_of, days)
+    prices, measures = prices.where(F.col("oldest") >= F.lit(first)), measures.where(F.col("date").between(F.lit(lo), F.lit(hi)))
+    tables = observations.feature_tables(*(o.withColumn("as_of", F.lit(0)) for o in (prices, measures)))
+    storage.write_version(tables.drop("as_of"), f"{root}/table")
     storage.write_version(spark.createDataFrame([(inputs,)], "made_of string"), f"{root}/inputs")
     return True
 
@@ -103,26 +108,30 @@ def stored_model_data(spark: SparkSession, root: str) -> DataFrame:
 def as_of_backfill(pages, resp, scorer: Scorer, stock: str, gold: str, first, last, root: str, days: int = 30) -> DataFrame:
     """model_data as each daily run from ``first`` to ``last`` would have stored it.
 
-    Day d sees pages fetched and responses requested before d + 1 day, and is
-    written as partition ``as_of=d``, replacing it.  A rerun resumes at the
-    first as-of day without a committed partition.  Runs with other symbols,
+    Day d sees pages fetched and responses requested before d + 1 day.  Pages
+    are parsed and articles scored once for all days: each row holds from the
+    day it was stored until it leaves the look-back, and joins the tables of
+    those days.  Every day is stored as a partition ``as_of=d`` of its own.
+    Days stored before are read, not built again.  Runs with other symbols,
     days or lexicon have partitions of their own.
     """
     spark = pages.sparkSession
     settings = json.dumps([stock, gold, days, scorer.digest])
     root = f"{root}/{hashlib.sha256(settings.encode()).hexdigest()[:16]}"
-    d = first
-    while d <= last:
-        part = f"{root}/as_of={d.isoformat()}"
-        if not storage.path_exists(spark, f"{part}/_SUCCESS"):
-            end = _dt.datetime(d.year, d.month, d.day, tzinfo=_dt.timezone.utc) + _dt.timedelta(days=1)
-            p = pages.where(F.col("fetched_at") < F.lit(end))
-            r = resp.where(F.col("requested_at") < F.lit(end))
-            as_of = _dt.datetime(d.year, d.month, d.day, tzinfo=_dt.timezone.utc)
-            md = model_data.model_data_build(p, r, scorer, stock, gold, as_of, days)
-            # Only a partition a stopped run left without _SUCCESS is replaced.
-            md.write.mode("overwrite").parquet(part)
-        d = d + _dt.timedelta(days=1)
-    out = spark.read.option("basePath", root).parquet(root)
-    out = out.where(F.col("as_of").cast("date").between(F.lit(first), F.lit(last)))
-    return out.select(F.col("as_of").cast("date").alias("as_of"), *model_data.MODEL_COLUMNS)
+    asked = [first + _dt.timedelta(days=n) for n in range((last - first).days + 1)]
+    stored = storage.committed_parts(spark, root)
+    missing = [d for d in asked if d.isoformat() not in stored]
+    if missing:
+        end = _dt.datetime.combine(missing[-1] + _dt.timedelta(days=1), _dt.time(), _dt.timezone.utc)
+        prices = observations.price_rows(pages.where(F.col("fetched_at") < F.lit(end)), stock, gold)
+        measures = observations.news_rows(resp.where(F.col("requested_at") < F.lit(end)), scorer)
+        prices = observations.on_days(prices, F.col("seen"), F.date_add("oldest", days), missing)
+        measures = observations.on_days(measures, F.greatest("seen", "date"), F.date_add("date", days), missing)
+        run = storage.new_run()
+        tables = observations.feature_tables(prices, measures)
+        tables.write.partitionBy("as_of").parquet(f"{root}/tables/run={run}")
+        storage.commit_run(spark, root, run, [d.isoformat() for d in missing])
+        stored = storage.committed_parts(spark, root)
+    runs = sorted({stored[d.isoformat()] for d in asked})
+    out = spark.read.schema(observations.TABLE_SCHEMA).parquet(f"{root}/tables")
+    return out.where(F.col("run").isin(runs) & F.col("as_of").between(F.lit(first), F.lit(last))).drop("run").select("as_of", *model_data.MODEL_COLUMNS)

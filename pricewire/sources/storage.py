@@ -9,6 +9,8 @@ stopped write leaves the previous version current.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -66,3 +68,20 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no committed version under {root}")
     return read_table(spark, f"{root.rstrip('/')}/version={versions[-1]}", schema)
+
+
+def new_run() -> str:
+    """A name for a run that adds to stored results; they count once ``commit_run`` has recorded it."""
+    return uuid.uuid4().hex
+
+
+def commit_run(spark: SparkSession, root: str, run: str, parts: list[str]) -> None:
+    """Record that ``run`` has written all of ``parts``."""
+    spark.createDataFrame([(run, p) for p in parts], "run string, part string").coalesce(1).write.mode("append").parquet(f"{root}/done")
+
+
+def committed_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """The run that wrote each part recorded so far."""
+    if not path_exists(spark, f"{root}/done"):
+        return {}
+    return {r["part"]: r["run"] for r in spark.read.schema("run string, part string").parquet(f"{root}/done").collect()}

@@ -9,8 +9,9 @@ from pricewire import jobs
 from pricewire.functions.columns import grouped_integer
 from pricewire.functions.sentiment import build_scorer
 from pricewire.operators import news, responses
-from pricewire.plans import refresh
+from pricewire.plans import model_data, observations, refresh
 from pricewire.session import work_path
+from tests.compare import rows_of, same_rows
 
 
 def _inputs(spark, folder):
@@ -48,6 +49,39 @@ def test_backfill_returns_the_asked_days_with_the_asked_look_back(spark, sf001):
     assert short.count() < both.where(F.col("as_of") == last).count()
 
 
+def _rows(table):
+    return rows_of(table.select(*model_data.MODEL_COLUMNS).collect())
+
+
+def test_backfill_equals_a_build_on_each_day(spark, sf001):
+    pages, resp, scorer, p = _inputs(spark, sf001)
+    root, last = work_path(spark, "backfill", uuid.uuid4().hex), p.as_of.date()
+    days = [last - dt.timedelta(days=n) for n in (40, 12, 11, 3, 2, 1, 0)]
+    run = lambda a, b: refresh.as_of_backfill(pages, resp, scorer, p.stock, p.gold, a, b, root, 20)
+    run(days[2], days[2])
+    found = run(days[0], last).persist()
+    assert found.columns == ["as_of", *model_data.MODEL_COLUMNS]
+    for day in days:
+        midnight = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        seen = [t.where(F.col(c) < F.lit(midnight + dt.timedelta(days=1))) for t, c in ((pages, "fetched_at"), (resp, "requested_at"))]
+        same_rows(_rows(found.where(F.col("as_of") == F.lit(day))), _rows(model_data.model_data_build(*seen, scorer, p.stock, p.gold, midnight, 20)))
+
+
+def test_refresh_parses_only_what_is_new(spark, sf001, monkeypatch):
+    pages, resp, scorer, p = _inputs(spark, sf001)
+    root, parsed = work_path(spark, "refresh", uuid.uuid4().hex), []
+    price_rows = observations.price_rows
+    monkeypatch.setattr(observations, "price_rows", lambda new, *a: parsed.append(new.count()) or price_rows(new, *a))
+    mine = pages.where(F.col("symbol").isin(p.stock, p.gold))
+    cut = mine.agg(F.percentile("page_id", 0.5)).first()[0]
+    parts = [(pages.where(F.col("page_id") > cut), resp.where("response_id % 2 = 0")), (pages, resp)]
+    for some_pages, some_resp in parts:
+        assert refresh.refresh_model_data(some_pages, some_resp, scorer, p.stock, p.gold, p.as_of, root, 60)
+        want = model_data.model_data_build(some_pages, some_resp, scorer, p.stock, p.gold, p.as_of, 60)
+        same_rows(_rows(refresh.stored_model_data(spark, root)), _rows(want))
+    assert len(parsed) == 2 and min(parsed) > 0 and sum(parsed) == mine.count()
+
+
 def test_empty_object_bodies_count_no_articles(spark):
     rows = spark.createDataFrame([(200, "{}"), (200, '{"articles": [{"title": "a"}]}'), (500, "{}")], "status int, body string")
     before = spark.conf.get("spark.sql.ansi.enabled")
