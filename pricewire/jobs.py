@@ -319,10 +319,14 @@ def _model_inputs(spark, folder, **kw):
     return p, _t(spark, folder, "quote_pages"), _t(spark, folder, "news_responses"), _scorer(spark, folder)
 
 
+def _feature_table(inputs, days=30):
+    p, pages, resp, sc = inputs
+    return model_data.model_data_build(pages, resp, sc, p.stock, p.gold, p.as_of, days)
+
+
 def model_data_build(spark, folder, stock=None, gold=None, as_of=None, days=30, store=True):
-    p, pages, resp, sc = _model_inputs(spark, folder, stock=stock, gold=gold, as_of=as_of)
-    md = model_data.model_data_build(pages, resp, sc, p.stock, p.gold, p.as_of, days)
-    return _stored(md, "model_data") if store else md
+    table = _feature_table(_model_inputs(spark, folder, stock=stock, gold=gold, as_of=as_of), days)
+    return _stored(table, "model_data") if store else table
 
 
 def model_data_causal(spark, folder, stock=None, gold=None, as_of=None, days=30):
@@ -347,28 +351,28 @@ def feature_matrix(spark, folder, **kw):
     return model_data.feature_matrix(feature_report(spark, folder, **kw))
 
 
-def _runs_path(spark, folder, days=30, **kw):
+def _runs_path(spark, folder, inputs, days):
     """Where fitting runs over these tables and parameters are stored."""
-    kw.pop("store", None)
-    p, pages, resp, sc = _model_inputs(spark, folder, **kw)
-    inputs = f"{folder} {refresh.made_of(pages, resp, sc, p.stock, p.gold, p.as_of, days)}"
-    return work_path(spark, "runs", hashlib.sha256(inputs.encode()).hexdigest()[:24])
+    p, pages, resp, sc = inputs
+    made_of = f"{folder} {refresh.made_of(pages, resp, sc, p.stock, p.gold, p.as_of, days)}"
+    return work_path(spark, "runs", hashlib.sha256(made_of.encode()).hexdigest()[:24])
 
 
-def _save_run(spark, folder, table, models, **kw):
-    """Store a run's feature table and models together; the run counts once its last write, the record, is there."""
-    root = _runs_path(spark, folder, **kw)
+def _fitted(spark, folder, inputs=None, days=30, **kw):
+    """Store the feature table, fit both models on it, and store table and models together as one run.
+
+    Returns the feature matrix and the models.  The run counts once its last write, the record, is there.
+    """
+    inputs = inputs or _model_inputs(spark, folder, **kw)
+    table = _stored(_feature_table(inputs, days), "model_data")
+    m = model_data.feature_matrix(_stored(model_data.feature_report(table), "feature_report"))
+    models = forecast.fit_models(m)
+    root = _runs_path(spark, folder, inputs, days)
     run = f"{root}/{uuid.uuid4().hex}"
     table.write.parquet(f"{run}/model_data")
-    models.write.parquet(f"{run}/models")
+    forecast.save_models(models, f"{run}/models")
     storage.write_version(spark.createDataFrame([(run,)], "run string"), root)
-    return storage.read_table(spark, f"{run}/models")
-
-
-def _fitted(spark, folder, **kw):
-    table = model_data_build(spark, folder, **kw)
-    m = model_data.feature_matrix(model_data.feature_report(table)).cache()
-    return m, _save_run(spark, folder, table, forecast.fit_models(m), **kw)
+    return m, models
 
 
 def test_predictions(spark, folder, **kw):
@@ -378,32 +382,29 @@ def test_predictions(spark, folder, **kw):
 
 
 def next_day_forecast(spark, folder, **kw):
-    m, models = _fitted(spark, folder, **kw)
-    return forecast.next_day_forecast(m, models)
+    return forecast.next_day_forecast(*_fitted(spark, folder, **kw))
 
 
 def forecast_report(spark, folder, **kw):
     """Store model_data, read it back, fit once, and report metrics and forecasts."""
-    stored = model_data_build(spark, folder, **kw)
-    report = _stored(model_data.feature_report(stored), "feature_report")
-    m = model_data.feature_matrix(report).cache()
-    models = _save_run(spark, folder, stored, forecast.fit_models(m), **kw)
+    m, models = _fitted(spark, folder, **kw)
     _stored(forecast.test_rows_with_features(m, models), "test_predictions")
     return forecast.forecast_report(m, models)
 
 
-def saved_model_forecast(spark, folder, **kw):
+def saved_model_forecast(spark, folder, days=30, **kw):
     """Score the stored table's latest row with the saved models.
 
     Table and models are those of the latest run over the same tables and
     parameters; when there is none yet, one run stores them.
     """
-    root = _runs_path(spark, folder, **kw)
+    inputs = _model_inputs(spark, folder, **kw)
+    root = _runs_path(spark, folder, inputs, days)
     if not storage.committed_versions(spark, root):
-        _fitted(spark, folder, **kw)
+        _fitted(spark, folder, inputs, days)
     run = storage.read_latest(spark, root).first()["run"]
     return forecast.saved_model_forecast(
-        storage.read_table(spark, f"{run}/model_data"), storage.read_table(spark, f"{run}/models")
+        storage.read_table(spark, f"{run}/model_data"), forecast.load_models(f"{run}/models")
     )
 
 

@@ -7,23 +7,15 @@ that half-year alone, so later data cannot change what a model is fitted on.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewire.plans.forecast import GBT_PARAMS
+from pricewire.plans.forecast import boosted, fit_all
 from pricewire.plans.model_data import NEWS_COLUMNS
 
 PRICE_FEATURES = ["previous_close", "mean_7", "mean_14"]
 #: Features of each model, by the name of its prediction.
 MODELS = {"price_prediction": PRICE_FEATURES, "news_prediction": PRICE_FEATURES + NEWS_COLUMNS}
-#: Models fitted at the same time: most of a fit is small jobs that leave a cluster idle.
-FITS = 8
 
 
 def news_as_of(matrix: DataFrame, days: DataFrame) -> DataFrame:
@@ -65,22 +57,13 @@ def write_cases(cases: DataFrame, path: str) -> None:
     cases.repartition(parts, "symbol").sortWithinPartitions(*keys).write.partitionBy("period_start").parquet(path)
 
 
-def fitted(cases: DataFrame, start, features: list[str], name: str) -> PipelineModel:
-    """A model of the change, learned from all cases before the half-year at ``start``."""
-    stages = [
-        VectorAssembler(inputCols=features, outputCol=f"{name}_features"),
-        GBTRegressor(featuresCol=f"{name}_features", labelCol="change", predictionCol=name, **GBT_PARAMS),
-    ]
-    return Pipeline(stages=stages).fit(cases.where(F.col("period_start") < F.lit(start)))
-
-
 def tested_cases(cases: DataFrame) -> DataFrame:
     """Both predictions beside the actual change, for every case that has an earlier half-year."""
     starts = [r[0] for r in cases.select("period_start").distinct().orderBy("period_start").collect()][1:]
     columns = ["period_start", "symbol", "trade_date", "change", *MODELS]
-    fits = [(start, features, name) for start in starts for name, features in MODELS.items()]
-    with ThreadPoolExecutor(FITS) as pool:
-        models = dict(zip([(f[0], f[2]) for f in fits], pool.map(inheritable_thread_target(lambda f: fitted(cases, *f)), fits)))
+    keys = [(start, name) for start in starts for name in MODELS]
+    earlier = {start: cases.where(F.col("period_start") < F.lit(start)) for start in starts}
+    models = dict(zip(keys, fit_all([(boosted(MODELS[name], "change", name), earlier[start]) for start, name in keys])))
     out = cases.where(F.lit(False)).select(*columns[:4], *[F.lit(0.0).alias(m) for m in MODELS])
     for start in starts:
         part = cases.where(F.col("period_start") == F.lit(start))

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from pricewire import jobs
-from pricewire.plans import backtest
+from pricewire.plans import backtest, forecast
 from pricewire.plans.model_data import NEWS_COLUMNS
 from pricewire.session import work_path
 from pricewire.sources.storage import read_latest
@@ -55,7 +55,7 @@ def test_cases_know_only_the_day_before(spark):
 
 
 def test_later_data_changes_no_earlier_half_year(spark, tmp_path, monkeypatch):
-    monkeypatch.setitem(backtest.GBT_PARAMS, "maxIter", 5)
+    monkeypatch.setitem(forecast.GBT_PARAMS, "maxIter", 5)
     results = []
     for name, closes in (("short", prices(D(2024, 7, 1))), ("long", prices(D(2024, 12, 1), altered_from=D(2024, 7, 1)))):
         path = str(tmp_path / name)

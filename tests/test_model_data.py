@@ -74,15 +74,18 @@ def planted(spark, n=40):
 def test_models_fit_better_than_mean_and_reload(spark, tmp_path):
     m = planted(spark)
     models = forecast.fit_models(m)
-    for r in models.collect():
-        assert r["train_mae"] < r["mean_mae"]
+    for target, model in models.items():
+        fitted = model.transform(m.where("not is_test")).agg(
+            F.avg((F.col(target) - F.col("prediction")) ** 2).alias("model"), F.var_pop(target).alias("mean")
+        )
+        assert fitted.where("model < mean / 10").count() == 1
     rep = {r["target"]: r for r in forecast.forecast_report(m, models).collect()}
     assert rep["amzn_close"]["n_test"] == 8 and rep["amzn_close"]["mae"] <= rep["amzn_close"]["rmse"]
     preds = forecast.test_predictions(m, models).orderBy("date").collect()
     nxt = {r["target"]: r["forecast"] for r in forecast.next_day_forecast(m, models).collect()}
     assert nxt["amzn_close"] == pytest.approx(preds[-1]["predicted_amzn_close"])
     forecast.save_models(models, str(tmp_path / "m"))
-    again = forecast.load_models(spark, str(tmp_path / "m"))
+    again = forecast.load_models(str(tmp_path / "m"))
     assert {r["target"]: r["forecast"] for r in forecast.next_day_forecast(m, again).collect()} == nxt
 
 
