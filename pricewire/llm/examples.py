@@ -10,17 +10,13 @@ LABELLED = 50_000
 
 
 def rated_ids(labels: DataFrame, id: str = "doc_id") -> DataFrame:
-    """Every labelled id as ``_labelled`` with ``_good``: true if labelled good and not toxic, false if labelled bad.
+    """Every labelled id as ``_labelled`` with ``_good``: whether it is labelled good and not toxic.
 
     An id labelled twice is good only if it always is.
     """
     good = (F.min("quality") > 0) & (F.coalesce(F.max("toxic"), F.lit(0)) == 0)
-    return (
-        labels.where(F.col(id).isNotNull() & F.col("quality").isNotNull())
-        .groupBy(F.col(id).alias("_labelled"))
-        .agg(F.when(F.min("quality") == 0, False).when(good, True).alias("_good"))
-        .where("_good is not null")
-    )
+    known = labels.where(F.col(id).isNotNull() & F.col("quality").isNotNull())
+    return known.groupBy(F.col(id).alias("_labelled")).agg(good.alias("_good"))
 
 
 def with_examples(docs: DataFrame, labels: DataFrame, id: str = "doc_id", most: int = LABELLED) -> DataFrame:

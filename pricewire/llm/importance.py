@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from pricewire.llm.examples import LABELLED, with_examples
 from pricewire.llm.storage import free_name, placed, saved
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 18
 #: Words, and runs of other characters that are not white space.
 TOKEN = re.compile(rb"[0-9a-z\x80-\xff]+|[^0-9a-z\x80-\xff\s]+")
-SMOOTHING = 0.5
+#: Occurrences, as many as in all documents alike, that a word and a pair are given on top of those counted.
+PRIOR = 2.0, 100.0
+#: Weights are those of a text of so many words, so that length does not decide; shorter texts than LEAST weigh less.
+EVEN, LEAST = 1_000, 100
 #: Cost of losing good documents against that of keeping bad ones.
 GOOD_LOSS = 10.0
 
@@ -43,10 +46,10 @@ def bucket_counts(rows: DataFrame, text: str) -> np.ndarray:
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for rows in batches:
             for value, good in zip(rows[text], rows["_good"]):
-                counts = np.bincount(features(value), minlength=BUCKETS)
-                raw += counts
+                buckets, n = np.unique(features(value), return_counts=True)
+                raw[buckets] += n
                 if good is True:
-                    target += counts
+                    target[buckets] += n
         yield pd.DataFrame({"bucket": np.arange(BUCKETS), "raw": raw, "target": target})[raw > 0]
 
     counts = (
@@ -62,18 +65,20 @@ def bucket_counts(rows: DataFrame, text: str) -> np.ndarray:
 
 
 def log_ratio(found: np.ndarray, counts: np.ndarray, good: bool) -> float:
-    """Log probability of a text's features in good examples less that in all documents.
+    """Log probability of a text's features in good examples less that in all documents, for ``EVEN`` words.
 
     A good example is weighed by the others, without its own features, as any
     other document is.  Without good examples, all weights are zero.
     """
-    target, raw = counts[0], counts[1]
+    target, raw = counts[0][found], counts[1][found]
+    ratio, words = counts[0].sum() / max(counts[1].sum(), 1), (len(found) + 1) // 2
     if good:
-        target = target - np.bincount(found, minlength=BUCKETS)
-    if not target.any():
+        _, where, n = np.unique(found, return_inverse=True, return_counts=True)
+        target, raw = target - n[where], raw - n[where]
+    if counts[0].sum() <= good * len(found):
         return 0.0
-    whole = np.log((raw + SMOOTHING).sum()) - np.log((target + SMOOTHING).sum())
-    return float(np.log((target[found] + SMOOTHING) / (raw[found] + SMOOTHING)).sum() + whole * len(found))
+    prior = np.where(np.arange(len(found)) < words, *PRIOR)
+    return float(np.log((target + prior) / (raw * ratio + prior)).sum()) * EVEN / (words + LEAST)
 
 
 def weighted(rows: DataFrame, counts: np.ndarray, text: str, seed: int) -> DataFrame:
@@ -95,11 +100,12 @@ def threshold(rated: pd.DataFrame, good_loss: float = GOOD_LOSS) -> float:
     Rejecting all good examples costs ``good_loss`` times as much as keeping
     all bad ones.  The threshold lies midway between the examples on both
     sides of it; where no bad example lies below the good ones, it is the
-    smallest weight of an example.  Without good examples nothing is rejected.
+    smallest weight of an example.  Without examples of both kinds nothing is
+    rejected.
     """
     rated = rated.sort_values("log_weight")
     good, weights = rated["good"].to_numpy(bool), rated["log_weight"].to_numpy()
-    if not good.any():
+    if not good.any() or good.all():
         return -np.inf
     lost, kept_bad = np.cumsum(good) - good, np.cumsum(~good[::-1])[::-1]
     at = int(np.argmin(good_loss * lost / good.sum() + kept_bad / max(1, (~good).sum())))
@@ -161,4 +167,5 @@ def good_documents(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     rows = placed(docs, place)
     drawn_rows = _sampled(rows.select(F.col(place).alias("place"), id, text), labels, id, text, **settings)
     kept = drawn_rows.where("kept").select(F.col("place").alias(place))
-    return rows.join(kept, place, "left_semi").drop(place)
+    # Hashing the few bytes per kept document spares sorting whole documents.
+    return rows.join(kept.hint("shuffle_hash"), place, "left_semi").drop(place)

@@ -22,6 +22,13 @@ from pyspark.sql import functions as F
 
 #: Upper case to lower case, and everything ASCII but digits and letters to a space.
 WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+#: Plain names of licences; they count wherever they stand, within a notice or not.
+PHRASES = (
+    ("gpl", "gnu general public license"),
+    ("apache", "apache license"),
+    ("cc-by", "cc by"),
+    ("mit", "mit license"),
+)
 MARKUP = re.compile(r"\[|\]|\{\d+-\d+\}|[^\s\[\]{}]+")
 
 
@@ -112,17 +119,16 @@ def default_templates() -> tuple[tuple[str, str], ...]:
 class Scanner:
     """Finds every template in a text.
 
-    Templates without markup are phrases and count at every place they stand;
-    of the others, the longest match from each place counts, and it does not
-    begin inside a match of the same template.
+    Phrases count at every place they stand.  Of a template, the longest match
+    from each place counts, and it does not begin inside another one of it.
     """
 
     def __init__(self, templates: Iterable[tuple[str, str]]):
         pairs = list(templates)
-        self.phrases = [(label, b" " + b" ".join(words_of(t)) + b" ") for label, t in pairs if not set("[{") & set(t)]
-        self.marked = [compiled(label, t) for label, t in pairs if set("[{") & set(t)]
+        self.phrases = [(label, b" " + b" ".join(words_of(t)) + b" ") for label, t in PHRASES]
+        self.marked = [compiled(label, t) for label, t in pairs]
         # A text without any of a template's rarest mandatory words cannot match it.
-        self.needed = [_mandatory(t) for _, t in pairs if set("[{") & set(t)]
+        self.needed = [_mandatory(t) for _, t in pairs]
 
     def scan(self, text: str | None) -> tuple[int, list[tuple[str, int, int]], list[tuple[str, int, int]]]:
         """The number of words, then phrases and template matches as ``label, first word, words``."""

@@ -175,4 +175,5 @@ def one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text", *
     ranked = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"), F.col(place).alias("place"))
     groups = near_duplicate_groups(rows.select(ranked.alias("key"), text), "key", text, **limits)
     kept = groups.where(F.col("key") == F.col("component_id")).select(F.col("key.place").alias(place))
-    return rows.join(kept, place, "left_semi").drop(place)
+    # Hashing the few bytes per kept document spares sorting whole documents.
+    return rows.join(kept.hint("shuffle_hash"), place, "left_semi").drop(place)

@@ -19,7 +19,7 @@ SYMBOLS = r"#*$%&|<>"
 BOILERPLATE = (
     "all rights reserved", "privacy policy", "cookie policy", "we use cookies", "terms of use", "terms of service",
     "enable javascript", "click here", "sign up for", "log in to", "subscribe to", "share this", "skip to content",
-)
+)
 FURNITURE_CHARS = 120
 
 

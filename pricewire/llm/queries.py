@@ -69,7 +69,8 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix of all sources takes from every document."""
-    return source_mix.mixed(_table(spark, folder, "documents"))
+    mixed = source_mix.mixed(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,7 +129,7 @@ def _decided(docs, place, weights, share, most, id, text, source, quality, seed)
     end = F.coalesce(F.col("end.slice"), F.lit(-1))
     settled = rows.where(F.col("slice") != end).withColumn("extra", (F.col("slice") < end).cast("int"))
     in_order = (
-        Window.partitionBy("source", "slice").orderBy("key", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy("source", "slice").orderBy("key", "id", "size", "place").rowsBetween(Window.unboundedPreceding, 0)
     )
     middle = F.col("end.before") + F.sum("size").over(in_order) - F.col("size") / 2
     split = rows.where(F.col("slice") == end).withColumn("extra", (middle <= F.col("rest")).cast("int"))

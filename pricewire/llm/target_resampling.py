@@ -37,10 +37,12 @@ def splitter() -> Split:
 def runs(text: str | None, longest: int, buckets: int) -> tuple[int, np.ndarray]:
     """Number of words in a text, and the bucket of every run of 1 to ``longest`` consecutive words.
 
-    One space replaces what stands between words, so the slice from a run's
-    first offset to its last is the run.
+    For longer runs one space replaces what stands between words, so the slice
+    from a run's first offset to its last is the run.
     """
-    text = re.sub(BETWEEN, " ", (text or "").encode().lower().decode())
+    text = (text or "").encode().lower().decode()
+    if longest > 1:
+        text = re.sub(BETWEEN, " ", text)
     offsets = [place for _, place in splitter().pre_tokenize_str(text)]
     found = [
         zlib.crc32(text[first[0] : last[1]].encode())
@@ -50,17 +52,30 @@ def runs(text: str | None, longest: int, buckets: int) -> tuple[int, np.ndarray]
     return len(offsets), np.array(found, np.int64) % buckets
 
 
-def histogram(rows: DataFrame, text: str, longest: int, buckets: int) -> np.ndarray:
-    """Runs per bucket over all texts; each task adds up its own texts first."""
+def with_runs(rows: DataFrame, text: str, longest: int, buckets: int) -> DataFrame:
+    """Put ``n_words`` and ``runs`` (packed bucket numbers) in the text's place; stored, so each text is cut once."""
+    kind = np.min_scalar_type(buckets - 1)
+
+    @F.pandas_udf("n_words long, runs binary")
+    def cut(texts: pd.Series) -> pd.DataFrame:
+        found = [runs(t, longest, buckets) for t in texts]
+        return pd.DataFrame({"n_words": [n for n, _ in found], "runs": [r.astype(kind).tobytes() for _, r in found]})
+
+    kept = [c for c in rows.columns if c != text]
+    return saved(rows.select(*kept, cut(F.col(text)).alias("cut")).select(*kept, "cut.*"))
+
+
+def histogram(rows: DataFrame, buckets: int) -> np.ndarray:
+    """Runs per bucket over all rows; each task adds up its own first."""
+    kind = np.min_scalar_type(buckets - 1)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(buckets, np.int64)
         for rows in batches:
-            for value in rows.iloc[:, 0]:
-                total += np.bincount(runs(value, longest, buckets)[1], minlength=buckets)
+            total += np.bincount(np.frombuffer(b"".join(rows["runs"]), kind), minlength=buckets)
         yield pd.DataFrame({"bucket": np.arange(buckets), "n": total})[total > 0]
 
-    counted = rows.select(text).mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counted = rows.select("runs").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     out = np.zeros(buckets, np.int64)
     for bucket, n in counted.collect():
         out[bucket] = n
@@ -121,19 +136,21 @@ def resampled(
 def _resampled(
     rows, target, id, text, target_text="text", percent=10, least_words=20, longest=1, buckets=BUCKETS, seed=2024
 ) -> DataFrame:
-    gain = gains(histogram(rows, text, longest, buckets), histogram(target, target_text, longest, buckets))
+    rows, kind = with_runs(rows, text, longest, buckets), np.min_scalar_type(buckets - 1)
+    target = with_runs(target.select(target_text), target_text, longest, buckets)
+    gain = gains(histogram(rows, buckets), histogram(target, buckets))
 
-    @F.pandas_udf("n_words long, n_features long, weight long")
-    def weigh(texts: pd.Series) -> pd.DataFrame:
-        found = [runs(t, longest, buckets) for t in texts]
-        sizes = np.array([len(f) for _, f in found], np.int64)
-        sums = np.array([gain[f].sum() for _, f in found], np.int64)
-        return pd.DataFrame({"n_words": [n for n, _ in found], "n_features": sizes, "weight": sums // np.maximum(sizes, 1)})
+    @F.pandas_udf("n_features long, weight long")
+    def weigh(packed: pd.Series) -> pd.DataFrame:
+        found = [np.frombuffer(p, kind) for p in packed]
+        sizes = np.array([len(f) for f in found], np.int64)
+        sums = np.array([gain[f].sum() for f in found], np.int64)
+        return pd.DataFrame({"n_features": sizes, "weight": sums // np.maximum(sizes, 1)})
 
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(id).cast("string"), F.lit(""))), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
     noise = F.floor(-1000 * F.log(-F.log(uniform)))
-    weighed = rows.withColumn("found", weigh(F.col(text))).drop(text).select("*", "found.*").drop("found")
+    weighed = rows.withColumn("found", weigh("runs")).select("*", "found.*").drop("found", "runs")
     weighed = weighed.withColumn("score", F.col("weight") + noise)
     fit = F.col("n_words") >= least_words
     order = [fit.desc(), F.col("score").desc(), F.col(id), F.col("n_features"), F.col("weight")]
@@ -149,4 +166,4 @@ def drawn_documents(docs: DataFrame, target: DataFrame, id: str = "doc_id", text
     # Ids, places and texts go on under names that no other column of the operator has.
     known = rows.select(F.col(place).alias("_place"), F.col(id).alias("_id"), F.col(text).alias("_text"))
     kept = _resampled(known, target, "_id", "_text", **settings).where("rank is not null")
-    return rows.join(kept.select(F.col("_place").alias(place)), place, "left_semi").drop(place)
+    return rows.join(kept.select(F.col("_place").alias(place)).hint("shuffle_hash"), place, "left_semi").drop(place)

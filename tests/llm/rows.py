@@ -33,7 +33,7 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
         None, "", " \n\t ", "one", "two words", "three short words", long, near, near.replace("river1 ", "pond ", 1),
         near, "naïve café №5 – \x1c ok then 🙂🙂", "a  b   c\n\n\nd \r\n e", "word," * 50, "<|endoftext|> stays text",
         "Ünder the GNU General Public License, version 2. MIT license; cc by 4.0", "x\x00y", prose(3, 200), prose(4, 200),
-    ]
+    ]
     rows = [(i, t) for i, t in enumerate(texts)]
     return [*rows, (3, "one"), (3, "another"), (None, prose(5, 100)), (None, None)]
 

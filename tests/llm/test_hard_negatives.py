@@ -55,7 +55,7 @@ def test_odd_rows(spark):
     odd = [
         (150, None, 1), (200, [], 1), (250, [1.0] * 11 + [None], 1), (300, [float("nan")] * 12, 1), (350, [float("inf")] * 12, 1),
         (None, [1.0] * 12, 1), (400, [1.0] * 12, None), (450, [0.0] * 12, 1), (500, [1.0, 2.0], 1), (501, [1.0, 2.0], 1), (502, [0.9, 1.5], 2),
-    ]
+    ]
     assert mined(spark, rows + odd) == brute(rows + odd)
     assert mined(spark, []) == [] and mined(spark, rows[:1]) == []
     # A repeated row changes nothing, and one id with two vectors takes part once.

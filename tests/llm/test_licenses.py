@@ -7,7 +7,7 @@ from tests.llm.rows import by_repr, lower, odd_texts, table
 
 PHRASES = {
     "gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit",
-}
+}
 
 
 def base(text):
@@ -58,3 +58,29 @@ def test_templates_must_be_well_formed():
     for wrong in ("[all optional]", "open [ bracket", "{1-2} starts free"):
         with pytest.raises(ValueError):
             licenses.compiled("wrong", wrong)
+
+
+#: Opening notices as their licences ask authors to print them, and one clause that names no licence.
+NOTICES = {
+    "gpl,gpl-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+    "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl-2.1": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+    "the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "agpl-3.0": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, version 3.",
+    "apache,apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "cc-by-4.0": "This text is under a Creative Commons Attribution 4.0 International License.",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies.",
+    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met:",
+    "": "This text may be used by anyone who asks for permission.",
+}
+
+
+def test_published_notices(spark):
+    found = licenses.licenses(table(spark, list(enumerate(NOTICES.values())))).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == list(NOTICES)
+    for r in found:
+        plain = [label for label in r.labels.split(",") if label in PHRASES.values()]
+        assert (r.n_base, r.base_labels, r.first_word is None) == (len(plain), ",".join(plain), not plain)

@@ -76,6 +76,16 @@ def test_stored_labels_held_out(spark, sf001):
     assert share > 0.9 and bad.join(sample, "doc_id").count() / bad.count() < 0.5
 
 
+def test_toxic_documents_are_rejected(spark, sf001):
+    larger = sf001.replace("sf0.01", "sf0.1")
+    docs, known = (spark.read.parquet(f"{larger}/{t}.parquet") for t in ("documents", "labels"))
+    sample = importance.sampled(docs, known.where("doc_id % 2 = 0")).where("kept").select("doc_id").persist()
+    held = known.where("doc_id % 2 = 1")
+    good, toxic = held.where("quality = 1 and toxic = 0"), held.where("toxic = 1")
+    assert good.join(sample, "doc_id").count() > 0.9 * good.count()
+    assert toxic.join(sample, "doc_id").count() < 0.4 * toxic.count()
+
+
 def test_draw_takes_the_largest_and_keeps_ties_apart(spark):
     rows = spark.createDataFrame([(i, float(i // 3)) for i in range(60)], "place long, draw double")
     for k in (0, 1, 20, 59, 60, 90):
