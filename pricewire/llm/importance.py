@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pricewire.llm.examples import LABELLED, with_examples
 from pricewire.llm.storage import free_name, placed, saved
 
-BUCKETS = 1 << 18
+#: Words fill the first half of the buckets and pairs the other, so that the many pairs do not hide a word.
+BUCKETS = 1 << 19
 #: Words, and runs of other characters that are not white space.
 TOKEN = re.compile(rb"[0-9a-z\x80-\xff]+|[^0-9a-z\x80-\xff\s]+")
 #: Occurrences, as many as in all documents alike, that a word and a pair are given on top of those counted.
@@ -36,7 +37,8 @@ def features(text: str | None) -> np.ndarray:
     tokens = TOKEN.findall((text or "").encode().lower())
     words = np.fromiter(map(zlib.crc32, tokens), np.uint32, len(tokens))
     pairs = words[:-1] * np.uint32(0x9E3779B1) ^ words[1:]
-    return np.concatenate((words, pairs ^ pairs >> 15)) % BUCKETS
+    half = BUCKETS // 2
+    return np.concatenate((words % half, half + (pairs ^ pairs >> 15) % half)).astype(np.int64)
 
 
 def bucket_counts(rows: DataFrame, text: str) -> np.ndarray:
