@@ -66,18 +66,18 @@ def bucket_counts(rows: DataFrame, text: str) -> np.ndarray:
     return table
 
 
-def log_ratio(found: np.ndarray, counts: np.ndarray, good: bool) -> float:
+def log_ratio(found: np.ndarray, counts: np.ndarray, totals: np.ndarray, good: bool) -> float:
     """Log probability of a text's features in good examples less that in all documents, for ``EVEN`` words.
 
     A good example is weighed by the others, without its own features, as any
     other document is.  Without good examples, all weights are zero.
     """
     target, raw = counts[0][found], counts[1][found]
-    ratio, words = counts[0].sum() / max(counts[1].sum(), 1), (len(found) + 1) // 2
+    ratio, words = totals[0] / max(totals[1], 1), (len(found) + 1) // 2
     if good:
         _, where, n = np.unique(found, return_inverse=True, return_counts=True)
         target, raw = target - n[where], raw - n[where]
-    if counts[0].sum() <= good * len(found):
+    if totals[0] <= good * len(found):
         return 0.0
     prior = np.where(np.arange(len(found)) < words, *PRIOR)
     return float(np.log((target + prior) / (raw * ratio + prior)).sum()) * EVEN / (words + LEAST)
@@ -86,9 +86,11 @@ def log_ratio(found: np.ndarray, counts: np.ndarray, good: bool) -> float:
 def weighted(rows: DataFrame, counts: np.ndarray, text: str, seed: int) -> DataFrame:
     """Add ``log_weight`` and ``draw``, the weight with Gumbel noise that depends on the seed and text alone."""
 
+    totals = counts.sum(axis=1)
+
     @F.pandas_udf("double")
     def weight(texts: pd.Series, good: pd.Series) -> pd.Series:
-        return pd.Series([log_ratio(features(t), counts, g is True) for t, g in zip(texts, good)], dtype=float)
+        return pd.Series([log_ratio(features(t), counts, totals, g is True) for t, g in zip(texts, good)], dtype=float)
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(text)), 11) + 0.5) / float(1 << 53)
     return rows.withColumn("log_weight", weight(F.col(text), F.col("_good"))).withColumn(
