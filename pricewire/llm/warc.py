@@ -8,11 +8,15 @@ readers can start at any record.
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import io
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from typing import BinaryIO
 
 import pandas as pd
@@ -37,7 +41,22 @@ def _lines(fields: dict[str, str]) -> bytes:
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if line)
+    """Header fields below the first line, by name in lower case; a line that starts with white space goes on with the last."""
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")[1:]
+    named = (line.partition(":") for line in lines)
+    return {name.strip().lower(): value.strip() for name, colon, value in named if colon}
+
+
+def _sha1(digest: str) -> str | None:
+    """The bare hex form of a labelled SHA-1 digest, which other programs write in base 32; null for other digests."""
+    label, _, value = digest.partition(":")
+    if label.lower() != "sha1":
+        return None
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
+
+
+def _record_id(place: str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, place)}>"
 
 
 def inflate(source: BinaryIO) -> Iterator[bytes]:
@@ -60,7 +79,7 @@ def records(blocks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
         held += block
         while (split := held.find(b"\r\n\r\n")) >= 0:
             headers = _fields(bytes(held[:split]))
-            end = split + 4 + int(headers["Content-Length"]) + 4
+            end = split + 4 + int(headers["content-length"]) + 4
             if len(held) < end:
                 break
             yield headers, bytes(held[:end])
@@ -76,7 +95,7 @@ def normalise(source: BinaryIO, target: BinaryIO) -> list[tuple[str, int, int]]:
         engine = zlib.compressobj(6, zlib.DEFLATED, 31)
         member = engine.compress(raw) + engine.flush()
         target.write(member)
-        index.append((headers["WARC-Record-ID"], at, len(member)))
+        index.append((headers["warc-record-id"], at, len(member)))
         at += len(member)
     return index
 
@@ -111,7 +130,9 @@ def typed_pages(pages: DataFrame, id: str, url: str, html: str, least_bytes: int
         .where(F.col("bytes") >= least_bytes)
         .join(shared.select("digest", "first", spread), ["digest", "part"])
         .where(F.col("place") != F.col("first.place"))
-        .select("place", F.col("first.id").alias("refers_to"), F.lit(True).alias("revisit"))
+        .select(
+            "place", F.col("first.id").alias("refers_to"), F.col("first.place").alias("original"), F.lit(True).alias("revisit")
+        )
     )
     return rows.join(saved(revisits), "place", "left")
 
@@ -126,19 +147,21 @@ def write_archives(typed: DataFrame, folder: str) -> DataFrame:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, at = open_store(folder)
         store.create_dir(at, recursive=True)
-        name, engine, out = f"{uuid.uuid4().hex}.warc.gz", zlib.compressobj(1, zlib.DEFLATED, 31), None
+        name, engine, out = f"{uuid.uuid4().hex}.warc.gz", zlib.compressobj(3, zlib.DEFLATED, 31), None
+        written = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
         for rows in batches:
             out = out or store.open_output_stream(f"{at}/{name}", compression=None)
             for r in rows.itertuples(index=False):
                 headers = {
                     "WARC-Type": "revisit" if r.revisit is True else "response",
-                    "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, str(r.place))}>",
+                    "WARC-Record-ID": _record_id(r.place),
+                    "WARC-Date": written,
                     "WARC-Target-URI": "".join((r.url or "").split()),
                     "WARC-Payload-Digest": f"sha1:{r.digest}",
                     "X-Page": json.dumps([_whole(r.id), _whole(r.refers_to)]),
                 }
                 if r.revisit is True:
-                    headers["WARC-Profile"] = PROFILE
+                    headers |= {"WARC-Profile": PROFILE, "WARC-Refers-To": _record_id(r.original)}
                 http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": str(r.bytes)}
                 out.write(engine.compress(record(headers, http, b"" if r.revisit is True else r.payload)))
         if out:
@@ -146,7 +169,8 @@ def write_archives(typed: DataFrame, folder: str) -> DataFrame:
             out.close()
             yield pd.DataFrame({"path": [f"{folder}/{name}"]})
 
-    return saved(typed.mapInPandas(write, "path string"))
+    named = typed.withColumns({c: F.col(c).cast("string") for c in ("place", "original")})
+    return saved(named.mapInPandas(write, "path string"))
 
 
 def _whole(value) -> int | None:
@@ -186,40 +210,56 @@ def read_records(archives: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Read every record of normalised archives through their indexes.
 
     Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to``
-    and, on demand, the ``payload`` (null for revisits).  The digest of a
-    response is computed from what was read and must agree with its header.
+    and, on demand, ``target_uri`` and the ``payload`` (null for revisits).
+    The digest of a response is computed from what was read and must agree
+    with its header, if that gives one.  Records of any type that other
+    programs wrote are read as well; they have no page ids, and a record that
+    holds no HTTP message has its whole block as payload.
     """
-    import hashlib
-
-    names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"][: 5 + keep_payload]
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+    schema += ", target_uri string, payload binary" * keep_payload
+    names = [field.split()[0] for field in schema.split(", ")]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (p for batch in batches for p in batch["path"]):
             store, at = open_store(path)
             with store.open_input_stream(f"{at}.idx") as sidecar:
-                index = [line.split() for line in io.BytesIO(sidecar.read()).read().decode().splitlines()]
+                index = [line.rsplit(" ", 2) for line in io.BytesIO(sidecar.read()).read().decode().splitlines()]
             rows = []
             with store.open_input_file(at) as source:
                 for name, offset, size in index:
                     source.seek(int(offset))
-                    raw = zlib.decompress(source.read(int(size)), 31)
-                    head, http, payload = raw[:-4].split(b"\r\n\r\n", 2)
-                    headers, page = _fields(head), None
-                    if headers["WARC-Record-ID"] != name:
+                    headers, row = _content(zlib.decompress(source.read(int(size)), 31))
+                    if headers["warc-record-id"] != name:
                         raise ValueError(f"{path} does not hold {name} at {offset}")
-                    page = json.loads(headers["X-Page"])
-                    digest, kind = headers["WARC-Payload-Digest"].removeprefix("sha1:"), headers["WARC-Type"]
-                    if kind == "response" and hashlib.sha1(payload).hexdigest() != digest:
-                        raise ValueError(f"{path}: the payload of {name} does not match its digest")
-                    length = int(_fields(http)["Content-Length"])
-                    rows.append((page[0], length, digest, kind, page[1], payload if kind == "response" else None))
+                    rows.append(row)
                     if len(rows) == 1000:
                         yield _typed(rows, names)
                         rows = []
             yield _typed(rows, names)
 
-    return _one_each(archives).mapInPandas(read, schema + ", payload binary" * keep_payload)
+    return _one_each(archives).mapInPandas(read, schema)
+
+
+def _content(raw: bytes) -> tuple[dict[str, str], tuple]:
+    """The headers of a record and its row for ``read_records``."""
+    head, _, payload = raw[:-4].partition(b"\r\n\r\n")
+    headers, http = _fields(head), {}
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        top, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(top)
+    kind, digest = headers["warc-type"].lower(), _sha1(headers.get("warc-payload-digest", ""))
+    page, refers_to = json.loads(headers.get("x-page", "[null, null]"))
+    if kind == "revisit":
+        # What is left out is as long as the original message says.
+        length, payload = int(http.get("content-length", len(payload))), None
+    else:
+        length, found = len(payload), hashlib.sha1(payload).hexdigest()
+        # Programs differ in whether they take the digest of a chunked message before or after joining the chunks.
+        if digest not in (None, found) and "transfer-encoding" not in http:
+            raise ValueError(f"the payload of {headers['warc-record-id']} does not match its digest")
+        digest = found
+    return headers, (page, length, digest, kind, refers_to, headers.get("warc-target-uri"), payload)
 
 
 def _typed(rows: list[tuple], names: list[str]) -> pd.DataFrame:

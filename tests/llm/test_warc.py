@@ -1,6 +1,8 @@
+import base64
 import gzip
 import hashlib
 import io
+import re
 
 from pricewire.llm import warc
 from tests.llm.rows import by_repr, stored
@@ -56,3 +58,39 @@ def test_one_stream_becomes_members_that_open_alone():
         index = warc.normalise(io.BytesIO(packed), out)
         assert [name for name, _, _ in index] == [f"<{n}>" for n in range(50)]
         assert [gzip.decompress(out.getvalue()[at : at + size]) for _, at, size in index] == raw
+
+
+def test_archives_of_other_programs(spark, tmp_path):
+    """Field names in any case, no space after the colon, folded lines, base 32 digests and other record types."""
+    page = b"<p>caf\xc3\xa9</p>\r\n\r\n<p>end</p>"
+    digest = base64.b32encode(hashlib.sha1(page).digest())
+    http = b"HTTP/1.1 200 OK\r\ncontent-type:text/html\r\n\r\n" + page
+    info = b"software: made up for this test\r\n"
+    raw = (
+        b"WARC/1.0\r\nwarc-type:warcinfo\r\nwarc-record-id:<urn:a>\r\ncontent-type:application/warc-fields\r\n"
+        b"content-length:%d\r\n\r\n%s\r\n\r\n" % (len(info), info)
+        + b"WARC/1.0\r\nWARC-TYPE:response\r\nWarc-Record-Id:\t<urn:b>\r\nWARC-Target-URI:http://a.example/\r\n\tpage\r\n"
+        b"WARC-Payload-Digest:sha1:%s\r\nContent-Type:application/http;msgtype=response\r\nCONTENT-LENGTH:%d\r\n\r\n%s\r\n\r\n"
+        % (digest, len(http), http)
+    )
+    (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(raw))
+    files = spark.createDataFrame([(f"file://{tmp_path}/crawl.warc.gz",)], "path string")
+    found = warc.read_records(warc.normalised(files), keep_payload=True).collect()
+    assert [tuple(r) for r in found] == [
+        (None, len(info), hashlib.sha1(info).hexdigest(), "warcinfo", None, None, info),
+        (None, len(page), hashlib.sha1(page).hexdigest(), "response", None, "http://a.example/ page", page),
+    ]
+
+
+def test_revisits_name_the_record_they_refer_to(spark, tmp_path):
+    rows = [(n, "http://a.example/", "w" * 2000) for n in range(3)]
+    pages = stored(spark.createDataFrame(rows, "page_id long, url string, html string"), tmp_path / "p")
+    typed = warc.typed_pages(pages, "page_id", "url", "html", 1000)
+    files = warc.write_archives(typed, f"file://{tmp_path}/archives").collect()
+    heads = []
+    for file in files:
+        with open(file.path.removeprefix("file://"), "rb") as source:
+            heads += [h for h, _ in warc.records(warc.inflate(source))]
+    (first,) = [h["warc-record-id"] for h in heads if h["warc-type"] == "response"]
+    assert [h["warc-refers-to"] for h in heads if h["warc-type"] == "revisit"] == [first] * 2
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", h["warc-date"]) for h in heads)
