@@ -9,8 +9,8 @@ from itertools import chain, islice
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words whose ids one Python worker keeps, about 200 bytes each.
-KEPT_WORDS = 800_000
+#: Words whose ids one Python worker keeps, about 200 bytes each; those not met for longest go first.
+KEPT_WORDS = 400_000
 #: New words that are encoded as one text.
 TOGETHER = 256
 
@@ -39,6 +39,7 @@ class WordEncoder:
         for i, t in self.texts.items():
             self.lengths[i] = len(t)
         self.words: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -51,11 +52,12 @@ class WordEncoder:
         new = [w for w in (words - marked) | stems if w and not w[-1].isspace()]
         self.words.update(dict.fromkeys(words - marked))
         groups = [new[i : i + TOGETHER] for i in range(0, len(new), TOGETHER)]
-        for group, ids in zip(groups, self._plain(["".join(" " + w for w in g) for g in groups])):
+        joined = [" " + " ".join(g) for g in groups]
+        for group, text, ids in zip(groups, joined, self._plain(joined)):
             tokens = np.frombuffer(ids, "<u4")
-            ends = np.searchsorted(
-                np.cumsum(self.lengths[tokens]), np.cumsum([len(w.encode()) + 1 for w in group]), "right"
-            )
+            sizes = map(len, group if text.isascii() else map(str.encode, group))
+            ends = np.cumsum(np.fromiter(sizes, np.int64, len(group)) + 1)
+            ends = np.searchsorted(np.cumsum(self.lengths[tokens]), ends, "right")
             start = 0
             for w, end in zip(group, (ends * 4).tolist()):
                 self.words[w] = ids[start:end]
@@ -68,16 +70,18 @@ class WordEncoder:
         """The ids of each text."""
         split = [t.split(" ") for t in texts]
         firsts = self._plain([s[0] for s in split])
-        new = set(chain.from_iterable(islice(s, 1, None) for s in split)).difference(self.words)
-        if new:
-            self._learn(new)
+        met = set(chain.from_iterable(islice(s, 1, None) for s in split))
+        if new := met.difference(self.words):
+            again = {w: self.older[w] for w in new if w in self.older}
+            self.words.update(again)
+            self._learn(new.difference(again))
         out, known = [], self.words
         for text, first, words in zip(texts, firsts, split):
             ids = [known[w] for w in islice(words, 1, None)]
             whole = None in ids or words[0][-1:].isspace()
             out.append(self._plain([text])[0] if whole else first + b"".join(ids))
-        if len(known) > KEPT_WORDS:
-            self.words = dict(islice(known.items(), KEPT_WORDS // 2, None))
+        if len(known) > KEPT_WORDS // 2:
+            self.words, self.older = {}, known
         return out
 
     def decode(self, ids: bytes) -> str:
