@@ -92,3 +92,15 @@ def test_keyword_event_moves_brute_force(spark, sf001):
     for k, v in want.items():
         assert got[k]["event_days"] == len(v)
         assert got[k]["mean_move"] == pytest.approx(sum(v) / len(v))
+
+
+def test_a_busy_day_is_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(timeseries, "GROUP_ROWS", 20)
+    p = panel(spark, [(s, D(2024, 1, 1), float(i)) for i, s in enumerate("ABCD")])
+    m = spark.range(200).selectExpr("id as article_id", "'war' as keyword", "if(id = 0, null, date'2024-01-02') as day")
+    found = timeseries.article_asof_close(m, p).withColumn("task", F.spark_partition_id()).persist()
+    assert found.where("day is not null").groupBy("symbol").count().collect() and found.where("day is null").count() == 1
+    assert {(r.article_id, r.symbol, r.close) for r in found.where("day is not null").collect()} == {
+        (a, s, float(i)) for a in range(1, 200) for i, s in enumerate("ABCD")
+    }
+    assert found.groupBy("task").count().agg(F.max("count")).first()[0] < 200
