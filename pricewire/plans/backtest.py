@@ -63,7 +63,8 @@ def tested_cases(cases: DataFrame) -> DataFrame:
     columns = ["period_start", "symbol", "trade_date", "change", *MODELS]
     keys = [(start, name) for start in starts for name in MODELS]
     earlier = {start: cases.where(F.col("period_start") < F.lit(start)) for start in starts}
-    models = dict(zip(keys, fit_all([(boosted(MODELS[name], "change", name), earlier[start]) for start, name in keys])))
+    fits = [(boosted(MODELS[name], "change", name), earlier[start]) for start, name in keys]
+    models = dict(zip(keys, fit_all(fits, order=("period_start", "symbol", "trade_date"))))
     out = cases.where(F.lit(False)).select(*columns[:4], *[F.lit(0.0).alias(m) for m in MODELS])
     for start in starts:
         part = cases.where(F.col("period_start") == F.lit(start))

@@ -92,3 +92,11 @@ def test_models_fit_better_than_mean_and_reload(spark, tmp_path):
 def test_too_few_rows(spark):
     with pytest.raises(ValueError):
         forecast.fit_models(planted(spark, 1))
+
+
+def test_training_rows_get_tasks_by_their_number(spark, monkeypatch):
+    rows = spark.range(1000).repartition(40)
+    assert forecast.packed(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(forecast, "ROWS_PER_TASK", 10)
+    packed = forecast.packed(rows)
+    assert packed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and packed.count() == 1000
