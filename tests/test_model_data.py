@@ -100,3 +100,14 @@ def test_training_rows_get_tasks_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(forecast, "ROWS_PER_TASK", 10)
     packed = forecast.packed(rows)
     assert packed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and packed.count() == 1000
+
+
+def test_a_series_without_closes_leaves_the_other_its_forecast(spark, tmp_path):
+    matrix = planted(spark).withColumn("amzn_close", F.lit(None).cast("double"))
+    forecast.save_models(forecast.fit_models(matrix), str(tmp_path / "m"))
+    models = forecast.load_models(str(tmp_path / "m"))
+    report = {r["target"]: r for r in forecast.forecast_report(matrix, models).collect()}
+    assert report["amzn_close"][1:] == (report["gold_close"]["n_test"], None, None, None)
+    assert report["gold_close"]["n_test"] > 0 and None not in report["gold_close"]
+    rows = forecast.test_predictions(matrix, models).collect()
+    assert all(r["predicted_amzn_close"] is None and r["predicted_gold_close"] is not None for r in rows)
