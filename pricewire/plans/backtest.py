@@ -16,6 +16,8 @@ from pricewire.plans.model_data import NEWS_COLUMNS
 PRICE_FEATURES = ["previous_close", "mean_7", "mean_14"]
 #: Features of each model, by the name of its prediction.
 MODELS = {"price_prediction": PRICE_FEATURES, "news_prediction": PRICE_FEATURES + NEWS_COLUMNS}
+#: Decimals of predicted changes and mean errors.  Adding up the same numbers can differ in the last bits from one run to the next.
+DECIMALS = 12
 
 
 def news_as_of(matrix: DataFrame, days: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def tested_cases(cases: DataFrame) -> DataFrame:
         part = cases.where(F.col("period_start") == F.lit(start))
         for name in MODELS:
             part = models[start, name].transform(part)
-        out = out.unionByName(part.select(*columns))
+        out = out.unionByName(part.select(*columns[:4], *[F.round(m, DECIMALS).alias(m) for m in MODELS]))
     return out
 
 
@@ -81,8 +83,8 @@ def news_value(cases: DataFrame, predictions: DataFrame) -> DataFrame:
     learned = sizes.select("period_start", F.sum("n").over(before).alias("n_train"))
     errors = predictions.groupBy("period_start").agg(
         F.count(F.lit(1)).alias("n_test"),
-        F.avg(F.abs("change")).alias("naive_mae"),
-        F.avg(F.abs(F.col("change") - F.col("price_prediction"))).alias("price_mae"),
-        F.avg(F.abs(F.col("change") - F.col("news_prediction"))).alias("news_mae"),
+        F.round(F.avg(F.abs("change")), DECIMALS).alias("naive_mae"),
+        F.round(F.avg(F.abs(F.col("change") - F.col("price_prediction"))), DECIMALS).alias("price_mae"),
+        F.round(F.avg(F.abs(F.col("change") - F.col("news_prediction"))), DECIMALS).alias("news_mae"),
     )
     return errors.join(learned, "period_start").select("period_start", "n_train", "n_test", "naive_mae", "price_mae", "news_mae")
