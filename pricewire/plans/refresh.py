@@ -80,7 +80,7 @@ def refresh_model_data(pages, resp, scorer: Scorer, stock: str, gold: str, as_of
     Pages are parsed and articles scored the first time they are seen; what
     they hold is kept beside the table, and the table is built from that.  It
     is replaced in one step: the stored table is the newest committed
-    ``version=N`` folder, so a stop during a refresh leaves the previous one
+    version folder, so a stop during a refresh leaves the previous one
     whole.  When the recorded inputs and parameters equal the current ones
     nothing is written.  Returns True when a new version was written.
     """
